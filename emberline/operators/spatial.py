@@ -88,15 +88,16 @@ def build_county_index(
 ) -> CountyIndex:
     """Build and write the grid index of ``boundaries`` under ``work_dir``.
 
-    ``cell_size`` defaults to half the median feature extent, so a typical
+    ``cell_size`` defaults to a quarter of the median feature extent, so a typical
     county spans a few cells. The result does not depend on the cell size.
     """
-    edges = materialize(boundary_edges(boundaries), f"{work_dir}/edges")
+    edges = boundary_edges(boundaries)
     boxes = edges.groupBy("feature_no", "geoid").agg(
         F.min(F.least("x1", "x2")).alias("minx"),
         F.min(F.least("y1", "y2")).alias("miny"),
         F.max(F.greatest("x1", "x2")).alias("maxx"),
         F.max(F.greatest("y1", "y2")).alias("maxy"),
+        F.count(F.lit(1)).alias("n_edges"),
     )
     stats = boxes.agg(
         F.percentile_approx(F.greatest(F.col("maxx") - F.col("minx"), F.col("maxy") - F.col("miny")), 0.5).alias("median"),
@@ -105,14 +106,16 @@ def build_county_index(
         F.max("maxx").alias("gx1"),
         F.max("maxy").alias("gy1"),
         F.count(F.lit(1)).alias("n"),
+        F.sum("n_edges").alias("edge_count"),
     ).first()
     extent = None
     if stats is not None and stats["n"]:
         extent = (stats["gx0"], stats["gy0"], stats["gx1"], stats["gy1"])
     if cell_size is None:
         median = stats["median"] if stats is not None and stats["median"] else 0.0
-        cell_size = median / 2.0 if median > 0 else 1.0
+        cell_size = median / 4.0 if median > 0 else 1.0
     c = float(cell_size)
+    boxes = boxes.drop("n_edges")
 
     e = edges.select(
         "feature_no",
@@ -171,15 +174,10 @@ def build_county_index(
             F.min(F.least("y1", "y2")).alias("miny"),
             F.max(F.greatest("x1", "x2")).alias("maxx"),
             F.max(F.greatest("y1", "y2")).alias("maxy"),
+            F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"),
         ),
         f"{work_dir}/parts",
     )
-    part_edges = materialize(
-        edges.groupBy("feature_no", "part_no", "geoid").agg(
-            F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges")
-        ),
-        f"{work_dir}/part_edges",
-    )
 
     size = cells.select(
         F.count(F.lit(1)).alias("rows"),
@@ -192,12 +190,12 @@ def build_county_index(
         ).alias("feat_edges"),
     ).first()
     cell_bytes = 64 * (size["rows"] or 0) + 48 * (size["near_edges"] or 0) + 40 * (size["feat_edges"] or 0)
-    edge_count = edges.count()
+    edge_count = (stats["edge_count"] or 0) if stats is not None else 0
     return CountyIndex(
         cell=c,
         cells=cells,
-        parts=parts,
-        part_edges=part_edges,
+        parts=parts.drop("edges"),
+        part_edges=parts.select("feature_no", "part_no", "geoid", "edges"),
         extent=extent,
         broadcast_cells=cell_bytes <= broadcast_limit,
         broadcast_part_edges=48 * edge_count <= broadcast_limit,
@@ -205,6 +203,19 @@ def build_county_index(
     )
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's parallelism when the input has fewer partitions.
+
+    The county lookup is CPU-heavy per row; a scan of a few large files can
+    yield fewer partitions than there are cores. Inputs already split finer
+    are left as they are, with no shuffle.
+    """
+    target = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < target:
+        return rows.repartition(target)
+    return rows
+
+
 def locate(rows: DataFrame, index: CountyIndex, lon: str = "longitude", lat: str = "latitude") -> DataFrame:
     """Add county lookups to every row, map-side.
 
@@ -217,7 +228,7 @@ def locate(rows: DataFrame, index: CountyIndex, lon: str = "longitude", lat: str
     radius = _accept_radius(c)
     cols = rows.columns
     px, py = F.col(lon), F.col(lat)
-    keyed = rows.withColumn("_cx", _cell(px, c)).withColumn("_cy", _cell(py, c))
+    keyed = spread(rows).withColumn("_cx", _cell(px, c)).withColumn("_cy", _cell(py, c))
     joined = keyed.join(index.cells_for_join(), ["_cx", "_cy"], "left")
 
     inside = F.array_min(
@@ -283,11 +294,9 @@ def far_nearest(points: DataFrame, index: CountyIndex, work_dir: str) -> DataFra
     gx0, gy0, gx1, gy1 = index.extent
     span = max(gx1 - gx0, gy1 - gy0, index.cell)
     top = max(1, math.ceil(math.log(span / index.cell, 4)) + 1)
-    remaining = materialize(points.select("px", "py"), f"{work_dir}/far_0")
+    remaining = points.select("px", "py")
     results = []
     for level in range(1, top + 1):
-        if remaining.isEmpty():
-            break
         s = index.cell * (4 ** level)
         is_top = level == top
         pc = index.parts.withColumn(
@@ -311,54 +320,52 @@ def far_nearest(points: DataFrame, index: CountyIndex, work_dir: str) -> DataFra
             G.box_min_distance(F.col("px"), F.col("py"), F.col("minx"), F.col("miny"), F.col("maxx"), F.col("maxy")).alias("mind"),
             G.box_max_distance(F.col("px"), F.col("py"), F.col("minx"), F.col("miny"), F.col("maxx"), F.col("maxy")).alias("maxd"),
         )
-        bound = pairs.groupBy("px", "py").agg(
+        per_point = pairs.groupBy("px", "py").agg(
             F.min("maxd").alias("u"),
             F.collect_set(F.struct("mind", "feature_no", "part_no")).alias("cands"),
         )
-        if not is_top:
-            bound = bound.where(F.col("u") < F.lit(_accept_radius(s)))
-        bound = materialize(bound, f"{work_dir}/far_bound_{level}")
-        chosen = bound.select(
+        proven = F.lit(True) if is_top else F.col("u") < F.lit(_accept_radius(s))
+        bound = materialize(
+            remaining.join(per_point, ["px", "py"], "left").withColumn(
+                "proven", F.coalesce(proven & F.col("u").isNotNull(), F.lit(False))
+            ),
+            f"{work_dir}/far_level_{level}",
+        )
+        chosen = bound.where("proven").select(
             "px",
             "py",
             F.explode(
                 F.filter("cands", lambda p: p["mind"] <= F.col("u") + F.lit(G.DISTANCE_TIE))
             ).alias("p"),
         ).select("px", "py", F.col("p.feature_no").alias("feature_no"), F.col("p.part_no").alias("part_no"))
-        measured = chosen.join(index.part_edges_for_join(), ["feature_no", "part_no"]).select(
-            "px",
-            "py",
-            F.array_min(
-                F.transform("edges", lambda e: G.segment_distance(e, F.col("px"), F.col("py")))
-            ).alias("d"),
-            F.col("geoid").alias("g"),
-        )
-        best = measured.groupBy("px", "py").agg(F.collect_list(F.struct("d", "g")).alias("c"))
-        best = best.select("px", "py", F.col("c")).select(
-            "px", "py", F.array_min(F.transform("c", lambda s_: s_["d"])).alias("distance"), "c"
-        )
-        best = best.select(
-            "px",
-            "py",
-            F.array_min(
-                F.transform(
-                    F.filter("c", lambda s_: s_["d"] <= F.col("distance") + F.lit(G.DISTANCE_TIE)),
-                    lambda s_: s_["g"],
-                )
-            ).alias("geoid"),
-            "distance",
-        )
-        results.append(materialize(best, f"{work_dir}/far_result_{level}"))
-        remaining = materialize(
-            remaining.join(bound.select("px", "py"), ["px", "py"], "left_anti"),
-            f"{work_dir}/far_{level}",
-        )
-    if not results:
-        return empty
-    out = results[0]
+        results.append(chosen)
+        remaining = bound.where(~F.col("proven")).select("px", "py")
+        if is_top or remaining.isEmpty():
+            break
+    chosen_all = results[0]
     for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+        chosen_all = chosen_all.unionByName(r)
+    measured = chosen_all.join(index.part_edges_for_join(), ["feature_no", "part_no"]).select(
+        "px",
+        "py",
+        F.array_min(
+            F.transform("edges", lambda e: G.segment_distance(e, F.col("px"), F.col("py")))
+        ).alias("d"),
+        F.col("geoid").alias("g"),
+    )
+    best = measured.groupBy("px", "py").agg(F.collect_list(F.struct("d", "g")).alias("c"))
+    best = best.select("px", "py", F.array_min(F.transform("c", lambda x: x["d"])).alias("distance"), "c")
+    return best.select(
+        "px",
+        "py",
+        F.array_min(
+            F.transform(
+                F.filter("c", lambda x: x["d"] <= F.col("distance") + F.lit(G.DISTANCE_TIE)),
+                lambda x: x["g"],
+            )
+        ).alias("geoid"),
+        "distance",
+    )
 
 
 def locate_all(rows: DataFrame, index: CountyIndex, work_dir: str, lon: str = "longitude", lat: str = "latitude") -> DataFrame:

@@ -18,7 +18,9 @@ from pyspark.sql import types as T
 from emberline import schemas
 
 # CSV options that keep values exactly: no whitespace trimming, NULL as an
-# empty field, an empty string quoted, NaN and infinities spelled out.
+# empty field, an empty string quoted, NaN and infinities spelled out. On read,
+# only an unquoted empty field is NULL (Spark turns a field equal to the NULL
+# marker into NULL, so the marker must differ from the empty string).
 _CSV_WRITE = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -32,7 +34,7 @@ _CSV_READ = {
     "enforceSchema": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": "\u0000",
     "emptyValue": "",
     "escape": '"',
     "mode": "PERMISSIVE",

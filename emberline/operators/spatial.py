@@ -203,6 +203,59 @@ def build_county_index(
     )
 
 
+def boundary_fingerprint(boundaries: DataFrame) -> str:
+    """Content fingerprint of a boundary release: row count and an order-independent
+    sum of row hashes."""
+    hashed = boundaries.select(
+        F.xxhash64(F.col("feature_no"), F.to_json("properties"), F.to_json("geometry")).alias("h")
+    )
+    row = hashed.agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("h").cast("decimal(38,0)")).alias("s")
+    ).first()
+    return f"{row['n']}-{row['s']}".replace("-", "m")
+
+
+def county_index(
+    boundaries: DataFrame,
+    root: str,
+    cell_size: float | None = None,
+    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
+) -> CountyIndex:
+    """The index of this boundary release, built once and stored under ``root``.
+
+    Stored by content fingerprint, so every job over the same release reuses it
+    and a new release gets its own. The metadata row is written last, so an
+    interrupted build is never read.
+    """
+    spark = boundaries.sparkSession
+    key = boundary_fingerprint(boundaries) + ("" if cell_size is None else f"c{cell_size!r}")
+    path = f"{root.rstrip('/')}/county-index-{key}"
+    try:
+        meta = spark.read.parquet(f"{path}/meta").first()
+    except Exception:
+        meta = None
+    if meta is None:
+        index = build_county_index(boundaries, path, cell_size, broadcast_limit)
+        extent = index.extent or (None, None, None, None)
+        spark.createDataFrame(
+            [(index.cell, *extent, index.broadcast_cells, index.broadcast_part_edges)],
+            "cell double, gx0 double, gy0 double, gx1 double, gy1 double, bc boolean, bp boolean",
+        ).write.mode("overwrite").parquet(f"{path}/meta")
+        return index
+    parts = spark.read.parquet(f"{path}/parts")
+    extent = None if meta["gx0"] is None else (meta["gx0"], meta["gy0"], meta["gx1"], meta["gy1"])
+    return CountyIndex(
+        cell=meta["cell"],
+        cells=spark.read.parquet(f"{path}/cells"),
+        parts=parts.drop("edges"),
+        part_edges=parts.select("feature_no", "part_no", "geoid", "edges"),
+        extent=extent,
+        broadcast_cells=meta["bc"],
+        broadcast_part_edges=meta["bp"],
+        work_dir=path,
+    )
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Spread rows over the cluster's parallelism when the input has fewer partitions.
 

@@ -11,7 +11,7 @@ from emberline.operators import detections as D
 from emberline.operators import risk as R
 from emberline.operators import spatial as S
 from emberline.operators import weather as W
-from emberline.session import apply_job_settings, materialize, new_work_dir
+from emberline.session import apply_job_settings, materialize, new_work_dir, shared_root
 from emberline.sources import tables as T
 
 
@@ -30,7 +30,7 @@ class JobRun:
         return cls(spark, tables, new_work_dir(spark, name))
 
     def index(self) -> S.CountyIndex:
-        return S.build_county_index(T.read_boundaries(self.spark, self.tables), f"{self.work}/index")
+        return S.county_index(T.read_boundaries(self.spark, self.tables), shared_root(self.spark))
 
 
 def enriched_detections(run: JobRun, landed: DataFrame | None = None, index: S.CountyIndex | None = None) -> DataFrame:

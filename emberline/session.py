@@ -79,6 +79,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The configured shared folder itself (``spark.checkpoint.dir``), for data that
+    outlives one session, such as the county index of a boundary release; the
+    session's checkpoint folder when none is configured."""
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return configured.rstrip("/") if configured else checkpoint_root(spark)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A folder for one run of one job, unique under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

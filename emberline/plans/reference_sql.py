@@ -392,3 +392,75 @@ grid AS (SELECT c.geoid, d.date FROM counties c CROSS JOIN days d)
 SELECT g.geoid, g.date FROM grid g
 WHERE NOT EXISTS (SELECT 1 FROM loadable l WHERE l.geoid = g.geoid AND l.date = g.date)
 """
+
+_FORECAST_ROWS = """
+batches AS (
+  SELECT *, ((pos - 1) // 100 + 1)::INT AS batch_no, ((pos - 1) % 100)::INT AS k
+  FROM (SELECT *, row_number() OVER (ORDER BY geoid, name, state, lat, lon) AS pos FROM counties)
+),
+responses AS (SELECT DISTINCT * FROM forecast_responses),
+usable AS (
+  SELECT run_date, batch_no, fetched_at, body,
+         CASE WHEN json_type(body::JSON) = 'ARRAY' THEN body::JSON ELSE json_array(body::JSON) END AS locs
+  FROM responses
+  WHERE http_status = 200 AND json_valid(body) AND json_type(body::JSON) IN ('ARRAY', 'OBJECT')
+),
+latest AS (
+  SELECT run_date, batch_no, arg_max(locs, (fetched_at, body)) AS locs
+  FROM usable GROUP BY run_date, batch_no
+),
+located AS (
+  SELECT run_date, batch_no, (i - 1)::INT AS k, json_extract(locs, '$[' || (i - 1) || ']') AS loc
+  FROM latest, range(1, json_array_length(locs)::BIGINT + 1) t(i)
+),
+forecast_rows AS (
+  SELECT l.run_date, b.geoid, b.name AS county, b.state, b.lat, b.lon,
+         TRY_CAST(json_extract_string(l.loc, '$.daily.time[0]') AS DATE) AS date,
+         TRY_CAST(json_extract(l.loc, '$.daily.temperature_2m_max[0]') AS DOUBLE) AS temp_max_f,
+         TRY_CAST(json_extract(l.loc, '$.daily.temperature_2m_min[0]') AS DOUBLE) AS temp_min_f,
+         TRY_CAST(json_extract(l.loc, '$.daily.rain_sum[0]') AS DOUBLE) AS rain_sum_in,
+         TRY_CAST(json_extract(l.loc, '$.daily.wind_speed_10m_max[0]') AS DOUBLE) AS wind_speed_max_mph,
+         TRY_CAST(json_extract(l.loc, '$.daily.wind_gusts_10m_max[0]') AS DOUBLE) AS wind_gusts_max_mph,
+         TRY_CAST(json_extract(l.loc, '$.daily.sunshine_duration[0]') AS DOUBLE) AS sunshine_duration_s
+  FROM located l JOIN batches b ON l.batch_no = b.batch_no AND l.k = b.k
+)"""
+
+WEATHER_FORECAST_INGEST_SQL = _with(_COUNTIES, _FORECAST_ROWS) + "SELECT * FROM forecast_rows\n"
+
+WEATHER_INGEST_STATUS_SQL = _with(_COUNTIES, _FORECAST_ROWS) + """
+, n AS (SELECT count(DISTINCT batch_no) AS n_batches FROM batches),
+ok AS (
+  SELECT run_date, count(DISTINCT batch_no) AS n_ok FROM usable
+  WHERE batch_no IN (SELECT batch_no FROM batches) GROUP BY run_date
+),
+made AS (SELECT run_date, count(*) AS n_rows FROM forecast_rows GROUP BY run_date),
+days AS (SELECT DISTINCT run_date FROM forecast_responses)
+SELECT d.run_date, n.n_batches::INT AS n_batches, coalesce(ok.n_ok, 0)::INT AS n_ok,
+       (n.n_batches - coalesce(ok.n_ok, 0))::INT AS n_failed, coalesce(made.n_rows, 0)::BIGINT AS n_rows,
+       (CASE WHEN n.n_batches = 0 OR coalesce(ok.n_ok, 0) = 0 THEN 500
+             WHEN n.n_batches - coalesce(ok.n_ok, 0) > 0 THEN 207 ELSE 200 END)::INT AS status
+FROM days d CROSS JOIN n LEFT JOIN ok USING (run_date) LEFT JOIN made USING (run_date)
+"""
+
+FORECAST_REQUESTS_SQL = _with(_COUNTIES, _FORECAST_ROWS) + """
+SELECT batch_no, 'counties ' || min(pos) || '–' || max(pos) AS label, count(*)::INT AS n_counties,
+       list(lat ORDER BY pos) AS latitude, list(lon ORDER BY pos) AS longitude,
+       ['temperature_2m_max', 'temperature_2m_min', 'rain_sum', 'wind_speed_10m_max', 'wind_gusts_10m_max', 'sunshine_duration'] AS daily,
+       1 AS forecast_days, 'fahrenheit' AS temperature_unit, 'mph' AS wind_speed_unit, 'inch' AS precipitation_unit,
+       list('America/Los_Angeles' ORDER BY pos) AS timezone
+FROM batches GROUP BY batch_no
+"""
+
+RISK_END_TO_END_SQL = _with(*(_FIRE_CHAIN + (_COUNTIES, _FORECAST_ROWS))) + """
+, loadable AS (
+  SELECT lpad(geoid, 5, '0') AS geoid, county, state, lat, lon, date, temp_max_f, temp_min_f, rain_sum_in,
+         wind_speed_max_mph, wind_gusts_max_mph, sunshine_duration_s
+  FROM weather
+  WHERE object_name LIKE '%.csv' AND NOT regexp_matches(object_name, '(^|/)[._]')
+  UNION ALL
+  SELECT geoid, county, state, lat, lon, date, temp_max_f, temp_min_f, rain_sum_in,
+         wind_speed_max_mph, wind_gusts_max_mph, sunshine_duration_s
+  FROM forecast_rows
+),
+wdistinct AS (SELECT DISTINCT * FROM loadable),
+""" + _COMBINED.strip() + "\nSELECT * FROM report\n"

@@ -77,3 +77,52 @@ def state_day_risk_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 def report_columns(df: DataFrame) -> DataFrame:
     return df.select(schemas.REPORT_NAMES)
+
+
+def run_daily_pipeline(spark: SparkSession, tables: str, root: str, run: JobRun) -> DataFrame:
+    """From raw inputs to the published report, with every stage stored under ``root``.
+
+    Detections: land raw feed files per run day and feed, record the feed
+    ingest status, enrich each landed run day into its Parquet folder.
+    Weather: append the loadable landed weather files to the weather table,
+    turn pending forecast responses into weather CSV per run day, record that
+    ingest's status, and append those files too. Then refresh the report over
+    all history and publish the snapshot.
+    """
+    from emberline.operators import counties as C
+    from emberline.operators import forecasts as FC
+    from emberline.operators import ingest as I
+    from emberline.plans import fires as FJ
+    from emberline.plans import weather as WJ
+    from emberline.sources import files as FS
+
+    detections = T.read_detections(spark, tables)
+    FJ.land_detections(detections, f"{root}/landing/detections", "all")
+    I.detection_ingest_status(T.read_landed_objects(spark, tables), detections).write.mode("overwrite").parquet(
+        f"{root}/status/detections"
+    )
+    FJ.enrich_run_days(spark, f"{root}/landing/detections", run.index(), f"{root}/enriched", "all", run.work)
+
+    weather_table = f"{root}/weather"
+    WJ.append_weather(T.read_weather(spark, tables), weather_table)
+    responses = T.read_forecast_responses(spark, tables)
+    batches = materialize_batches(C.forecast_batches(C.county_dimension(T.read_gazetteer(spark, tables))), f"{run.work}/batches")
+    rows = WJ.ingest_forecasts(responses, batches, f"{root}/landing/weather", "all")
+    FC.weather_ingest_status(responses, batches, rows).write.mode("overwrite").parquet(f"{root}/status/weather")
+    WJ.append_weather(FS.read_weather_csv(spark, f"{root}/landing/weather"), weather_table)
+
+    weather_rows = WJ.read_weather_table(spark, weather_table)
+    enriched = FS.read_enriched_detections(spark, f"{root}/enriched")
+    return refresh(run, weather_rows, enriched, snapshot=f"{root}/published/report")
+
+
+def materialize_batches(batches: DataFrame, path: str) -> DataFrame:
+    """Store the county batch numbering, which pairs responses with counties."""
+    from emberline.session import materialize
+
+    return materialize(batches, path)
+
+
+def risk_end_to_end(spark: SparkSession, tables: str) -> DataFrame:
+    run = JobRun.start(spark, tables, "risk-end-to-end")
+    return run_daily_pipeline(spark, tables, f"{run.work}/pipeline", run)

@@ -243,3 +243,22 @@ def unmatched_fire_days(spark: SparkSession, tables: str) -> DataFrame:
 def enriched_for_tables(spark: SparkSession, tables: str) -> DataFrame:
     """Lazy enriched detections of the tables (landing filter applied)."""
     return enriched_detections(JobRun.start(spark, tables, "enriched"))
+
+
+def detection_enrichment_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Land the first half of the run days, enrich them as a stream, land the rest
+    and restart the stream from its checkpoint; returns the enriched rows."""
+    from emberline.streaming.detection_stream import read_stream_enriched, start_detection_enrichment
+
+    run = JobRun.start(spark, tables, "detection-stream")
+    detections = T.read_detections(spark, tables)
+    days = sorted(r["run_date"] for r in detections.select("run_date").distinct().collect())
+    landing, enriched = f"{run.work}/landing", f"{run.work}/enriched"
+    index = run.index()
+    split = days[len(days) // 2] if days else None
+    for part in ((F.col("run_date") < F.lit(split)), (F.col("run_date") >= F.lit(split))) if split else ():
+        land_detections(detections.where(part), landing, "all")
+        start_detection_enrichment(
+            spark, landing, index, enriched, f"{run.work}/checkpoint", run.work
+        ).awaitTermination()
+    return read_stream_enriched(spark, enriched)

@@ -464,3 +464,10 @@ RISK_END_TO_END_SQL = _with(*(_FIRE_CHAIN + (_COUNTIES, _FORECAST_ROWS))) + """
 ),
 wdistinct AS (SELECT DISTINCT * FROM loadable),
 """ + _COMBINED.strip() + "\nSELECT * FROM report\n"
+
+WEATHER_LOAD_SQL = """
+SELECT object_name, landed_at, lpad(geoid, 5, '0') AS geoid, county, state, lat, lon, date,
+       temp_max_f, temp_min_f, rain_sum_in, wind_speed_max_mph, wind_gusts_max_mph, sunshine_duration_s
+FROM weather
+WHERE object_name LIKE '%.csv' AND NOT regexp_matches(object_name, '(^|/)[._]')
+"""

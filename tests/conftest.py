@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -52,7 +53,14 @@ def _key(value):
     return (3, str(value))
 
 
+def _instant(v):
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return v
+
+
 def _close(a, b, tol: float) -> bool:
+    a, b = _instant(a), _instant(b)
     if a == b:
         return True
     if a is None or b is None:
@@ -75,7 +83,7 @@ def assert_same_rows(got: list[tuple], expected: list[tuple], tol: float = 1e-9)
     assert len(got) == len(expected), f"{len(got)} rows, expected {len(expected)}"
 
     def exact_part(row):
-        return tuple(_key(v) if isinstance(v, float) else (_key(v)[0], str(v)) for v in row)
+        return tuple(_key(v) if isinstance(v, float) else (_key(v)[0], str(_instant(v))) for v in row)
 
     def float_part(row):
         return tuple((v if not math.isnan(v) else -1e308) if isinstance(v, float) else 0.0 for v in row)

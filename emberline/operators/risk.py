@@ -45,14 +45,18 @@ def normalized_features(combined: DataFrame, ranges: DataFrame, features=config.
 
     NULL when the value is NULL or the feature is constant over all history.
     """
-    with_bounds = combined.crossJoin(F.broadcast(ranges))
+    return scale_with_bounds(combined.crossJoin(F.broadcast(ranges)), features)
+
+
+def scale_with_bounds(rows: DataFrame, features=config.RISK_FEATURES) -> DataFrame:
+    """Scale rows that carry their bounds as ``min_<feature>`` and ``max_<feature>`` columns."""
     scaled = []
     for col, name, _, null_as_zero in features:
         x = _feature_value(col, null_as_zero).cast("double")
         lo = F.col(f"min_{col}").cast("double")
         hi = F.col(f"max_{col}").cast("double")
         scaled.append(F.try_divide(x - lo, hi - lo).alias(name))
-    return with_bounds.select(*schemas.COMBINED_NAMES, *scaled)
+    return rows.select(*schemas.COMBINED_NAMES, *scaled)
 
 
 def score(normalized: DataFrame, features=config.RISK_FEATURES) -> DataFrame:

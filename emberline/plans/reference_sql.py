@@ -471,3 +471,54 @@ SELECT object_name, landed_at, lpad(geoid, 5, '0') AS geoid, county, state, lat,
 FROM weather
 WHERE object_name LIKE '%.csv' AND NOT regexp_matches(object_name, '(^|/)[._]')
 """
+
+RISK_AS_OF_REPLAY_SQL = _with(_FEATURES, _LANDED, _ASSIGN, _ENRICHED, _WEATHER) + """
+, keys AS (
+  SELECT county_geoid AS geoid, acq_date AS date, bright_ti4, confidence, frp, latitude, longitude,
+         min(run_date) AS first_run
+  FROM enriched
+  WHERE confidence IN ('H', 'h', 'M', 'n') AND bright_ti4 IS NOT NULL AND frp IS NOT NULL
+    AND acq_date IS NOT NULL AND county_geoid IS NOT NULL
+  GROUP BY ALL
+),
+days AS (SELECT DISTINCT date AS d FROM loadable WHERE date IS NOT NULL),
+w_asof AS (
+  SELECT DISTINCT days.d, l.geoid, l.county, l.state, l.lat, l.lon, l.date, l.temp_max_f, l.temp_min_f,
+         l.rain_sum_in, l.wind_speed_max_mph, l.wind_gusts_max_mph, l.sunshine_duration_s
+  FROM days JOIN loadable l ON l.landed_at < (days.d + INTERVAL 1 DAY)::TIMESTAMPTZ
+),
+f_asof AS (
+  SELECT days.d, k.geoid, k.date, count(*) AS num_fires, avg(k.bright_ti4) AS avg_bright, avg(k.frp) AS avg_frp
+  FROM days JOIN keys k ON k.first_run <= days.d
+  GROUP BY days.d, k.geoid, k.date
+),
+comb AS (
+  SELECT w.d, w.date, w.geoid, w.temp_max_f, w.temp_min_f, w.rain_sum_in, w.wind_speed_max_mph,
+         w.wind_gusts_max_mph, w.sunshine_duration_s, f.num_fires, f.avg_bright, f.avg_frp
+  FROM w_asof w LEFT JOIN f_asof f ON w.d = f.d AND w.geoid = f.geoid AND w.date = f.date
+),
+rng AS (
+  SELECT d,
+         min(temp_max_f) AS a1, max(temp_max_f) AS b1, min(wind_gusts_max_mph) AS a2, max(wind_gusts_max_mph) AS b2,
+         min(sunshine_duration_s) AS a3, max(sunshine_duration_s) AS b3,
+         min(coalesce(num_fires, 0)) AS a4, max(coalesce(num_fires, 0)) AS b4,
+         min(coalesce(avg_frp, 0)) AS a5, max(coalesce(avg_frp, 0)) AS b5,
+         min(coalesce(avg_bright, 0)) AS a6, max(coalesce(avg_bright, 0)) AS b6,
+         min(rain_sum_in) AS a7, max(rain_sum_in) AS b7, min(temp_min_f) AS a8, max(temp_min_f) AS b8
+  FROM comb GROUP BY d
+)
+SELECT c.date, c.geoid, c.temp_max_f, c.temp_min_f, c.rain_sum_in, c.wind_speed_max_mph, c.wind_gusts_max_mph,
+       c.sunshine_duration_s, c.num_fires, c.avg_bright, c.avg_frp,
+       CASE WHEN c.num_fires IS NULL OR c.avg_bright IS NULL OR c.avg_frp IS NULL THEN NULL
+            ELSE round(0.20 * (c.temp_max_f - a1) / nullif(b1 - a1, 0)
+                     + 0.20 * (c.wind_gusts_max_mph - a2) / nullif(b2 - a2, 0)
+                     + 0.10 * (c.sunshine_duration_s - a3) / nullif(b3 - a3, 0)
+                     + 0.10 * (coalesce(c.num_fires, 0) - a4) / nullif(b4 - a4, 0)
+                     + 0.05 * (coalesce(c.avg_frp, 0) - a5) / nullif(b5 - a5, 0)
+                     + 0.05 * (coalesce(c.avg_bright, 0) - a6) / nullif(b6 - a6, 0)
+                     - 0.20 * (c.rain_sum_in - a7) / nullif(b7 - a7, 0)
+                     - 0.10 * (c.temp_min_f - a8) / nullif(b8 - a8, 0), 4)
+       END AS risk_index
+FROM comb c JOIN rng r ON c.d = r.d
+WHERE c.date = c.d
+"""

@@ -126,3 +126,11 @@ def materialize_batches(batches: DataFrame, path: str) -> DataFrame:
 def risk_end_to_end(spark: SparkSession, tables: str) -> DataFrame:
     run = JobRun.start(spark, tables, "risk-end-to-end")
     return run_daily_pipeline(spark, tables, f"{run.work}/pipeline", run)
+
+
+def risk_as_of_replay(spark: SparkSession, tables: str) -> DataFrame:
+    from emberline.operators.replay import as_of_replay
+    from emberline.plans.common import enriched_detections
+
+    run = JobRun.start(spark, tables, "risk-replay")
+    return as_of_replay(loadable_weather(run), enriched_detections(run))

@@ -92,3 +92,15 @@ REPORT_NAMES = [
     "risk_index",
 ]
 COMBINED_NAMES = REPORT_NAMES[:-1]
+
+REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("date", T.DateType()),
+        T.StructField("geoid", T.StringType()),
+        *[T.StructField(m, T.DoubleType()) for m in WEATHER_MEASURES],
+        T.StructField("num_fires", T.LongType()),
+        T.StructField("avg_bright", T.DoubleType()),
+        T.StructField("avg_frp", T.DoubleType()),
+        T.StructField("risk_index", T.DoubleType()),
+    ]
+)

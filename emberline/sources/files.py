@@ -130,6 +130,12 @@ def write_weather_csv(rows: DataFrame, root: str) -> None:
     )
 
 
+def read_weather_csv_by_run_day(spark: SparkSession, root: str) -> DataFrame:
+    """Weather CSV files written per run day, with ``run_date`` from their folder."""
+    schema = T.StructType(list(schemas.WEATHER_FILE_SCHEMA.fields) + [T.StructField("run_date", T.DateType())])
+    return spark.read.schema(schema).options(**_CSV_READ).csv(root)
+
+
 def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
     """Weather CSV files with declared types (geoid stays text), plus ``object_name``,
     the file's path relative to ``path``."""

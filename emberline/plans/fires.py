@@ -4,6 +4,7 @@ holding the input tables, runs over the whole tables and returns its result."""
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,11 +59,18 @@ def assignment_audit(spark: SparkSession, tables: str) -> DataFrame:
 def land_detections(detections: DataFrame, root: str, run_dates=None) -> DataFrame:
     """Land the given run days (default: yesterday in UTC; ``"all"``: every day) as raw
     CSV per run day and feed, keeping rows inside the landing box. Returns the kept rows."""
-    landed = D.landed_detections(detections)
     if run_dates != "all":
         days = [str(resolve_run_date(d)) for d in (run_dates if isinstance(run_dates, (list, tuple)) else [run_dates])]
-        landed = landed.where(F.col("run_date").isin(days))
+        detections = detections.where(F.col("run_date").isin(days))
+    landed = D.landed_detections(detections)
     FS.write_landed_detections(landed, root)
+    requested = {
+        (r["run_date"], r["source"])
+        for r in D.landed_detections(detections, box=(-math.inf, -math.inf, math.inf, math.inf))
+        .select("run_date", "source").distinct().collect()
+    }
+    present = {(r["run_date"], r["source"]) for r in landed.select("run_date", "source").distinct().collect()}
+    FS.write_empty_landing_groups(detections.sparkSession, root, sorted(requested - present))
     return landed
 
 

@@ -64,6 +64,14 @@ def write_landed_detections(landed: DataFrame, root: str) -> None:
     )
 
 
+def write_empty_landing_groups(spark: SparkSession, root: str, groups) -> None:
+    """Replace the folders of (run day, feed) groups that now land no rows with an empty file."""
+    for day, source in groups:
+        spark.createDataFrame([], schemas.DETECTION_FILE_SCHEMA).coalesce(1).write.mode("overwrite").options(
+            **_CSV_WRITE
+        ).csv(f"{root}/run_date={day}/source={source}")
+
+
 def read_landed_detections(
     spark: SparkSession, root: str, run_dates: Iterable[dt.date | str] | None = None
 ) -> DataFrame:

@@ -93,20 +93,26 @@ def _ring_edges(ring):
 
 def boundary_edges(boundaries: DataFrame) -> DataFrame:
     """One row per ring edge of every usable feature:
-    ``feature_no, geoid, part_no, x1, y1, x2, y2``."""
+    ``feature_no, geoid, part_no, ring_no, edge_no, x1, y1, x2, y2`` (edges in ring order)."""
     parts = valid_features(boundaries).select(
         "feature_no", "geoid", F.posexplode("geometry").alias("part_no", "part")
     )
     rings = parts.select(
-        "feature_no", "geoid", "part_no", F.explode("part").alias("ring")
+        "feature_no", "geoid", "part_no", F.posexplode("part").alias("ring_no", "ring")
     )
     edges = rings.select(
-        "feature_no", "geoid", "part_no", F.explode(_ring_edges(F.col("ring"))).alias("e")
+        "feature_no",
+        "geoid",
+        "part_no",
+        "ring_no",
+        F.posexplode(_ring_edges(F.col("ring"))).alias("edge_no", "e"),
     )
     return edges.select(
         "feature_no",
         "geoid",
         "part_no",
+        "ring_no",
+        "edge_no",
         F.col("e.x1").alias("x1"),
         F.col("e.y1").alias("y1"),
         F.col("e.x2").alias("x2"),

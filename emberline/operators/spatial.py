@@ -45,6 +45,14 @@ DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
 # finite coordinate maps to a valid long.
 _CELL_CLAMP = 1.0e15
 
+# Layout version of the stored index; part of its folder name.
+INDEX_FORMAT = 2
+
+# The far search works on pieces: runs of up to this many consecutive edges of
+# one ring, each with its own bounding box.
+PIECE_EDGES = 32
+PIECE_KEY = ["feature_no", "part_no", "ring_no", "piece"]
+
 # Relative margin on the acceptance radius, far above floating-point error.
 _RADIUS_MARGIN = 1.0e-9
 
@@ -169,7 +177,9 @@ def build_county_index(
     cells = materialize(contain.join(near, ["_cx", "_cy"], "full"), f"{work_dir}/cells")
 
     parts = materialize(
-        edges.groupBy("feature_no", "part_no", "geoid").agg(
+        edges.withColumn("piece", F.floor(F.col("edge_no") / PIECE_EDGES).cast("int"))
+        .groupBy("feature_no", "geoid", *PIECE_KEY[1:])
+        .agg(
             F.min(F.least("x1", "x2")).alias("minx"),
             F.min(F.least("y1", "y2")).alias("miny"),
             F.max(F.greatest("x1", "x2")).alias("maxx"),
@@ -195,7 +205,7 @@ def build_county_index(
         cell=c,
         cells=cells,
         parts=parts.drop("edges"),
-        part_edges=parts.select("feature_no", "part_no", "geoid", "edges"),
+        part_edges=parts.select(*PIECE_KEY, "geoid", "edges"),
         extent=extent,
         broadcast_cells=cell_bytes <= broadcast_limit,
         broadcast_part_edges=48 * edge_count <= broadcast_limit,
@@ -228,7 +238,7 @@ def county_index(
     interrupted build is never read.
     """
     spark = boundaries.sparkSession
-    key = boundary_fingerprint(boundaries) + ("" if cell_size is None else f"c{cell_size!r}")
+    key = f"v{INDEX_FORMAT}-" + boundary_fingerprint(boundaries) + ("" if cell_size is None else f"c{cell_size!r}")
     path = f"{root.rstrip('/')}/county-index-{key}"
     try:
         meta = spark.read.parquet(f"{path}/meta").first()
@@ -248,7 +258,7 @@ def county_index(
         cell=meta["cell"],
         cells=spark.read.parquet(f"{path}/cells"),
         parts=parts.drop("edges"),
-        part_edges=parts.select("feature_no", "part_no", "geoid", "edges"),
+        part_edges=parts.select(*PIECE_KEY, "geoid", "edges"),
         extent=extent,
         broadcast_cells=meta["bc"],
         broadcast_part_edges=meta["bp"],
@@ -333,12 +343,14 @@ def locate(rows: DataFrame, index: CountyIndex, lon: str = "longitude", lat: str
 def far_nearest(points: DataFrame, index: CountyIndex, work_dir: str) -> DataFrame:
     """Exact nearest county for distinct points ``(px, py)`` far from every edge.
 
-    Level k uses cells of size ``c * 4**k`` keyed by part bounding boxes. For a
-    point, the parts in its 3 x 3 block bound the answer from above by their
-    farthest bounding-box corner ``U``; when ``U`` is under the cell size, no
-    part outside the block can be nearer, and only parts whose box lies within
-    ``U`` need their edges measured. Unproven points move up a level; the top
-    level's block covers every part. Returns ``px, py, geoid, distance``.
+    Level k uses cells of size ``c * 4**k`` keyed by the bounding boxes of
+    pieces (runs of up to PIECE_EDGES consecutive ring edges). For a point, the
+    pieces in its 3 x 3 block bound the answer from above by their farthest
+    bounding-box corner ``U`` (every vertex of a piece lies in its box); when
+    ``U`` is under the cell size, no piece outside the block can be nearer, and
+    only pieces whose box lies within ``U`` need their edges measured. Unproven
+    points move up a level; the top level's block covers every piece. Returns
+    ``px, py, geoid, distance``.
     """
     spark = points.sparkSession
     empty = spark.createDataFrame([], "px double, py double, geoid string, distance double")
@@ -368,14 +380,13 @@ def far_nearest(points: DataFrame, index: CountyIndex, work_dir: str) -> DataFra
         pairs = pts9.join(F.broadcast(pc), ["kx", "ky"]).select(
             "px",
             "py",
-            "feature_no",
-            "part_no",
+            *PIECE_KEY,
             G.box_min_distance(F.col("px"), F.col("py"), F.col("minx"), F.col("miny"), F.col("maxx"), F.col("maxy")).alias("mind"),
             G.box_max_distance(F.col("px"), F.col("py"), F.col("minx"), F.col("miny"), F.col("maxx"), F.col("maxy")).alias("maxd"),
         )
         per_point = pairs.groupBy("px", "py").agg(
             F.min("maxd").alias("u"),
-            F.collect_set(F.struct("mind", "feature_no", "part_no")).alias("cands"),
+            F.collect_set(F.struct("mind", *PIECE_KEY)).alias("cands"),
         )
         proven = F.lit(True) if is_top else F.col("u") < F.lit(_accept_radius(s))
         bound = materialize(
@@ -390,7 +401,7 @@ def far_nearest(points: DataFrame, index: CountyIndex, work_dir: str) -> DataFra
             F.explode(
                 F.filter("cands", lambda p: p["mind"] <= F.col("u") + F.lit(G.DISTANCE_TIE))
             ).alias("p"),
-        ).select("px", "py", F.col("p.feature_no").alias("feature_no"), F.col("p.part_no").alias("part_no"))
+        ).select("px", "py", *[F.col(f"p.{k}").alias(k) for k in PIECE_KEY])
         results.append(chosen)
         remaining = bound.where(~F.col("proven")).select("px", "py")
         if is_top or remaining.isEmpty():
@@ -398,7 +409,7 @@ def far_nearest(points: DataFrame, index: CountyIndex, work_dir: str) -> DataFra
     chosen_all = results[0]
     for r in results[1:]:
         chosen_all = chosen_all.unionByName(r)
-    measured = chosen_all.join(index.part_edges_for_join(), ["feature_no", "part_no"]).select(
+    measured = chosen_all.join(index.part_edges_for_join(), PIECE_KEY).select(
         "px",
         "py",
         F.array_min(
@@ -425,16 +436,18 @@ def locate_all(rows: DataFrame, index: CountyIndex, work_dir: str, lon: str = "l
     """Rows with the full assignment: ``_geoid``, ``_kind`` (``inside``,
     ``fallback`` or ``none``) and ``_distance`` (fallback distance).
 
-    Rows resolve map-side; only the distinct positions that need the far search
-    are shuffled. Their answers are broadcast back when they are few, and
-    otherwise joined to just the rows that need them.
+    Rows resolve map-side. The positions that need the far search are found
+    among the distinct positions (two doubles per row, combined map-side before
+    the shuffle), searched, and their answers broadcast back when they are few,
+    or else joined to just the rows that need them.
     """
-    located = locate(rows, index, lon, lat)
-    far_points = (
-        located.where(F.col("_needs_far"))
-        .select(F.col(lon).alias("px"), F.col(lat).alias("py"))
+    positions = (
+        rows.select(F.col(lon).alias("px"), F.col(lat).alias("py"))
+        .where(F.col("px").isNotNull() & F.col("py").isNotNull())
         .distinct()
     )
+    far_points = locate(positions, index, "px", "py").where(F.col("_needs_far")).select("px", "py")
+    located = locate(rows, index, lon, lat)
     far = materialize(far_nearest(far_points, index, work_dir), f"{work_dir}/far")
     n_far = far.count()
     far_cols = far.select(

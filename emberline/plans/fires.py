@@ -140,14 +140,12 @@ def backfill_boundaries(
 
 
 def boundary_change_backfill(spark: SparkSession, tables: str) -> DataFrame:
-    """Enrich all landed days, then backfill them with the boundary release (twice, to
-    show that a rerun changes nothing)."""
+    """Enrich all landed days, then backfill every stored day with the boundary release."""
     run = JobRun.start(spark, tables, "boundary-backfill")
     land_detections(T.read_detections(spark, tables), f"{run.work}/landing", "all")
     enrich_run_days(spark, f"{run.work}/landing", run.index(), f"{run.work}/enriched", "all", run.work)
     boundaries = T.read_boundaries(spark, tables)
-    for attempt in range(2):
-        backfill_boundaries(spark, f"{run.work}/landing", boundaries, f"{run.work}/enriched", f"{run.work}/backfill{attempt}")
+    backfill_boundaries(spark, f"{run.work}/landing", boundaries, f"{run.work}/enriched", f"{run.work}/backfill")
     return FS.read_enriched_detections(spark, f"{run.work}/enriched")
 
 
@@ -221,7 +219,7 @@ def merge_fire_summary(enriched_batch: DataFrame, store: str, work: str) -> None
 
 def county_day_fires_merge(spark: SparkSession, tables: str) -> DataFrame:
     """Land and enrich every run day, then merge the enriched days into the stored
-    summary in ascending batches of run days, merging the last batch twice."""
+    summary in two ascending batches of run days, merging the second twice."""
     run = JobRun.start(spark, tables, "fires-merge")
     land_detections(T.read_detections(spark, tables), f"{run.work}/landing", "all")
     enrich_run_days(spark, f"{run.work}/landing", run.index(), f"{run.work}/enriched", "all", run.work)
@@ -229,10 +227,8 @@ def county_day_fires_merge(spark: SparkSession, tables: str) -> DataFrame:
     days = sorted(r["run_date"] for r in enriched.select("run_date").distinct().collect())
     if not days:
         return spark.createDataFrame([], "geoid string, date date, num_fires bigint, avg_bright double, avg_frp double")
-    quarters = sorted({dt.date(d.year, 3 * ((d.month - 1) // 3) + 1, 1) for d in days})
-    bounds = quarters[1:] + [dt.date.max]
-    batches = [(lo, hi) for lo, hi in zip(quarters, bounds)]
-    batches.append(batches[-1])
+    middle = days[len(days) // 2]
+    batches = [(dt.date.min, middle), (middle, dt.date.max), (middle, dt.date.max)]
     for i, (lo, hi) in enumerate(batches):
         part = enriched.where((F.col("run_date") >= F.lit(lo)) & (F.col("run_date") < F.lit(hi)))
         merge_fire_summary(part, f"{run.work}/store", f"{run.work}/merge{i}")

@@ -3,7 +3,6 @@ holding the input tables, runs over the whole tables and returns its result."""
 
 from __future__ import annotations
 
-import datetime as dt
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -228,9 +227,9 @@ def county_day_fires_merge(spark: SparkSession, tables: str) -> DataFrame:
     if not days:
         return spark.createDataFrame([], "geoid string, date date, num_fires bigint, avg_bright double, avg_frp double")
     middle = days[len(days) // 2]
-    batches = [(dt.date.min, middle), (middle, dt.date.max), (middle, dt.date.max)]
-    for i, (lo, hi) in enumerate(batches):
-        part = enriched.where((F.col("run_date") >= F.lit(lo)) & (F.col("run_date") < F.lit(hi)))
+    early, late = F.col("run_date") < F.lit(middle), F.col("run_date") >= F.lit(middle)
+    for i, part_filter in enumerate((early, late, late)):
+        part = enriched.where(part_filter)
         merge_fire_summary(part, f"{run.work}/store", f"{run.work}/merge{i}")
     summary = spark.read.parquet(f"{run.work}/store/summary")
     return summary.select(schemas.FIRE_SUMMARY_NAMES)

@@ -52,10 +52,14 @@ def _dates(run_dates: Iterable[dt.date | str]) -> list[str]:
 
 def write_landed_detections(landed: DataFrame, root: str) -> None:
     """Store rows as raw CSV under ``run_date=D/source=FEED``; each (run day, feed)
-    present in ``landed`` replaces its folder, every other folder stays."""
+    present in ``landed`` replaces its folder, every other folder stays.
+
+    Rows are rebalanced by run day and feed before writing: each group goes to
+    few tasks (few files), and adaptive execution splits a hot group.
+    """
     (
         landed.select(schemas.DETECTION_NAMES)
-        .repartition("run_date", "source")
+        .hint("rebalance", "run_date", "source")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**_CSV_WRITE)
@@ -94,12 +98,14 @@ def write_enriched_days(
 ) -> None:
     """Replace the Parquet folder of each run day in ``run_dates``.
 
-    Days with rows are replaced in one partitioned write; a requested day with
+    Days with rows are replaced in one partitioned write, rebalanced by run day
+    so each day lands in few files and a hot day is split; a requested day with
     no rows is overwritten with an empty file, so that a rerun always replaces
     the day as a whole.
     """
     (
         enriched.select(schemas.ENRICHED_DETECTION_NAMES)
+        .hint("rebalance", "run_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_date")

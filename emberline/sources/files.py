@@ -21,7 +21,7 @@ from emberline import schemas
 # empty field, an empty string quoted, NaN and infinities spelled out. On read,
 # only an unquoted empty field is NULL (Spark turns a field equal to the NULL
 # marker into NULL, so the marker must differ from the empty string).
-_CSV_WRITE = {
+CSV_WRITE_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -29,7 +29,7 @@ _CSV_WRITE = {
     "emptyValue": '""',
     "escape": '"',
 }
-_CSV_READ = {
+CSV_READ_OPTIONS = {
     "header": "true",
     "enforceSchema": "false",
     "ignoreLeadingWhiteSpace": "false",
@@ -62,7 +62,7 @@ def write_landed_detections(landed: DataFrame, root: str) -> None:
         .hint("rebalance", "run_date", "source")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .options(**_CSV_WRITE)
+        .options(**CSV_WRITE_OPTIONS)
         .partitionBy("run_date", "source")
         .csv(root)
     )
@@ -72,7 +72,7 @@ def write_empty_landing_groups(spark: SparkSession, root: str, groups) -> None:
     """Replace the folders of (run day, feed) groups that now land no rows with an empty file."""
     for day, source in groups:
         spark.createDataFrame([], schemas.DETECTION_FILE_SCHEMA).coalesce(1).write.mode("overwrite").options(
-            **_CSV_WRITE
+            **CSV_WRITE_OPTIONS
         ).csv(f"{root}/run_date={day}/source={source}")
 
 
@@ -84,7 +84,7 @@ def read_landed_detections(
         list(schemas.DETECTION_FILE_SCHEMA.fields)
         + [T.StructField("run_date", T.DateType()), T.StructField("source", T.StringType())]
     )
-    df = spark.read.schema(schema).options(**_CSV_READ).option("basePath", root).csv(root)
+    df = spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("basePath", root).csv(root)
     if run_dates is not None:
         df = df.where(F.col("run_date").isin(_dates(run_dates)))
     return df.select(schemas.DETECTION_NAMES)
@@ -138,7 +138,7 @@ def write_weather_csv(rows: DataFrame, root: str) -> None:
         .repartition("run_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .options(**_CSV_WRITE)
+        .options(**CSV_WRITE_OPTIONS)
         .partitionBy("run_date")
         .csv(root)
     )
@@ -147,7 +147,7 @@ def write_weather_csv(rows: DataFrame, root: str) -> None:
 def read_weather_csv_by_run_day(spark: SparkSession, root: str) -> DataFrame:
     """Weather CSV files written per run day, with ``run_date`` from their folder."""
     schema = T.StructType(list(schemas.WEATHER_FILE_SCHEMA.fields) + [T.StructField("run_date", T.DateType())])
-    return spark.read.schema(schema).options(**_CSV_READ).csv(root)
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(root)
 
 
 def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -156,7 +156,7 @@ def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
     base = path.rstrip("/")
     df = (
         spark.read.schema(schemas.WEATHER_FILE_SCHEMA)
-        .options(**_CSV_READ)
+        .options(**CSV_READ_OPTIONS)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
         .csv(base)
@@ -203,11 +203,11 @@ def read_counties_json(spark: SparkSession, path: str) -> DataFrame:
 
 def write_counties_csv(counties: DataFrame, path: str) -> None:
     """Write the county list as one CSV file with a header and no index column."""
-    counties.coalesce(1).write.mode("overwrite").options(**_CSV_WRITE).csv(path)
+    counties.coalesce(1).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_counties_csv(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.COUNTY_SCHEMA).options(**_CSV_READ).csv(path)
+    return spark.read.schema(schemas.COUNTY_SCHEMA).options(**CSV_READ_OPTIONS).csv(path)
 
 
 def read_gazetteer_text(spark: SparkSession, path: str) -> DataFrame:

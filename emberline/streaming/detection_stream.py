@@ -17,16 +17,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from emberline import schemas
 from emberline.operators import spatial as S
-from emberline.sources.files import _CSV_READ
+from emberline.sources.files import CSV_READ_OPTIONS
 from emberline.sources.tables import clean_detections
 
+# The file source ignores files older than this, measured from the newest file
+# it has seen; late files must never be ignored, so the window is a century.
+LATE_FILE_AGE = "36500d"
+
 
 def landed_detection_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = (
         spark.readStream.schema(schemas.DETECTION_FILE_SCHEMA)
-        .options(**_CSV_READ)
+        .options(**CSV_READ_OPTIONS)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
+        .option("maxFileAge", LATE_FILE_AGE)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

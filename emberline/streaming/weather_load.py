@@ -18,7 +18,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from emberline import schemas
 from emberline.functions.columns import is_loadable_object, pad_geoid
-from emberline.sources.files import _CSV_READ
+from emberline.sources.files import CSV_READ_OPTIONS
+
+# The file source ignores files older than this, measured from the newest file
+# it has seen; late files must never be ignored, so the window is a century.
+LATE_FILE_AGE = "36500d"
 
 
 def arrivals_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -26,9 +30,10 @@ def arrivals_stream(spark: SparkSession, landing: str, max_files_per_trigger: in
     arrival time) and the twelve file columns, geoid as text."""
     reader = (
         spark.readStream.schema(schemas.WEATHER_FILE_SCHEMA)
-        .options(**_CSV_READ)
+        .options(**CSV_READ_OPTIONS)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
+        .option("maxFileAge", LATE_FILE_AGE)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -213,3 +213,55 @@ def read_counties_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_gazetteer_text(spark: SparkSession, path: str) -> DataFrame:
     """A tab-separated gazetteer file, every column as text so ids keep their zeros."""
     return spark.read.option("sep", "\t").option("header", "true").csv(path)
+
+
+# Boundary features ----------------------------------------------------------
+
+_GEOJSON_SCHEMA = T.StructType(
+    [
+        T.StructField(
+            "features",
+            T.ArrayType(
+                T.StructType(
+                    [
+                        T.StructField("properties", T.MapType(T.StringType(), T.StringType())),
+                        T.StructField(
+                            "geometry",
+                            T.StructType(
+                                [T.StructField("type", T.StringType()), T.StructField("coordinates", T.StringType())]
+                            ),
+                        ),
+                    ]
+                )
+            ),
+        )
+    ]
+)
+_POINTS = T.ArrayType(T.ArrayType(T.DoubleType()))
+
+
+def read_geojson_boundaries(spark: SparkSession, path: str) -> DataFrame:
+    """County boundaries from GeoJSON FeatureCollection files, in the boundary table's
+    form: ``feature_no`` (position in its file), ``properties``, ``geometry`` as parts,
+    rings and vertices. A Polygon becomes a one-part multipolygon; other geometry
+    types read as an empty geometry. Each file is one bounded dimension document."""
+    docs = spark.read.schema(_GEOJSON_SCHEMA).option("multiLine", "true").json(path)
+    feats = docs.select(F.posexplode("features").alias("feature_no", "f"))
+    kind = F.col("f.geometry.type")
+    raw = F.col("f.geometry.coordinates")
+
+    def ring_of(points):
+        return F.transform(points, lambda p: F.struct(F.get(p, 0).alias("x"), F.get(p, 1).alias("y")))
+
+    polygon = F.from_json(raw, T.ArrayType(_POINTS))
+    multi = F.from_json(raw, T.ArrayType(T.ArrayType(_POINTS)))
+    geometry = (
+        F.when(kind == "Polygon", F.array(F.transform(polygon, ring_of)))
+        .when(kind == "MultiPolygon", F.transform(multi, lambda part: F.transform(part, ring_of)))
+        .when(kind.isNotNull(), F.array().cast("array<array<array<struct<x:double,y:double>>>>"))
+    )
+    return feats.select(
+        F.col("feature_no").cast("bigint").alias("feature_no"),
+        F.col("f.properties").alias("properties"),
+        geometry.cast("array<array<array<struct<x:double,y:double>>>>").alias("geometry"),
+    )

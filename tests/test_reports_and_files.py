@@ -130,3 +130,27 @@ def test_forecast_bodies(spark):
     status = {r["run_date"]: r for r in FC.weather_ingest_status(responses, batches, out).collect()}
     assert (status[day]["n_ok"], status[day]["n_failed"], status[day]["status"]) == (3, 0, 200)
     assert (status[dt.date(2024, 12, 22)]["n_ok"], status[dt.date(2024, 12, 22)]["status"]) == (0, 500)
+
+
+def test_geojson_boundaries(spark, scratch):
+    from emberline.operators import boundaries as B
+
+    collection = {
+        "type": "FeatureCollection",
+        "features": [
+            {"type": "Feature", "properties": {"GEOID": "01001", "ALAND": 12},
+             "geometry": {"type": "Polygon", "coordinates": [[[0, 0], [4, 0], [4, 4], [0, 4], [0, 0]], [[1, 1], [2, 1], [2, 2], [1, 2], [1, 1]]]}},
+            {"type": "Feature", "properties": {"geoid": "06037"},
+             "geometry": {"type": "MultiPolygon", "coordinates": [[[[10, 0], [11, 0], [11, 1], [10, 0]]], [[[20, 0], [21, 0], [21, 1], [20, 0]]]]}},
+            {"type": "Feature", "properties": {"GEOID": "99999"}, "geometry": None},
+        ],
+    }
+    path = f"{scratch}/counties.geojson"
+    with open(path, "w") as f:
+        json.dump(collection, f)
+    b = FS.read_geojson_boundaries(spark, path)
+    catalog = {r["feature_no"]: r for r in B.boundary_catalog(b).collect()}
+    assert (catalog[0]["geoid"], catalog[0]["n_parts"], catalog[0]["n_rings"], catalog[0]["n_vertices"]) == ("01001", 1, 2, 10)
+    assert (catalog[1]["geoid"], catalog[1]["n_parts"], catalog[1]["min_x"], catalog[1]["max_x"]) == ("06037", 2, 10.0, 21.0)
+    assert {r["feature_no"]: r["reason"] for r in B.boundary_rejects(b).collect()} == {2: "empty_geometry"}
+    assert b.where("feature_no = 0").first()["properties"]["ALAND"] == "12"

@@ -154,3 +154,14 @@ def test_geojson_boundaries(spark, scratch):
     assert (catalog[1]["geoid"], catalog[1]["n_parts"], catalog[1]["min_x"], catalog[1]["max_x"]) == ("06037", 2, 10.0, 21.0)
     assert {r["feature_no"]: r["reason"] for r in B.boundary_rejects(b).collect()} == {2: "empty_geometry"}
     assert b.where("feature_no = 0").first()["properties"]["ALAND"] == "12"
+
+
+def test_gazetteer_text_keeps_ids_and_trims_headers(spark, scratch):
+    path = f"{scratch}/gazetteer.txt"
+    # Made-up gazetteer lines: padded header names and an id with a leading zero.
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("USPS\tGEOID\tANSICODE\tNAME\tINTPTLAT\tINTPTLONG                \n")
+        f.write("AL\t01001\t00161526\tAutauga County\t32.532237\t-86.64644\n")
+        f.write("PR\t72001\t01804480\tAdjuntas Municipio\t18.180555\t-66.754974\n")
+    counties = C.county_dimension(FS.read_gazetteer_text(spark, path)).collect()
+    assert [tuple(r) for r in counties] == [("01001", "Autauga County", "AL", 32.5322, -86.6464)]

@@ -64,12 +64,23 @@ def qualified_detections(enriched: DataFrame, trusted=config.TRUSTED_CONFIDENCE)
     )
 
 
+def exact_mean(column: str):
+    """Mean of a double column that does not depend on the order rows are added in:
+    the sum is taken exactly in decimal, so repartitioning or repeated input rows
+    never change the last bit of the result."""
+    return F.avg(F.col(column).cast(EXACT_SUM_TYPE)).cast("double")
+
+
+# Decimal type for exact sums of measures (20 integer and 18 fractional digits).
+EXACT_SUM_TYPE = "decimal(38,18)"
+
+
 def county_day_fires(qualified: DataFrame) -> DataFrame:
     """Per (geoid, date): number of distinct qualified detections, mean brightness, mean power."""
     return qualified.groupBy("geoid", "date").agg(
         F.count(F.lit(1)).alias("num_fires"),
-        F.avg("bright_ti4").alias("avg_bright"),
-        F.avg("frp").alias("avg_frp"),
+        exact_mean("bright_ti4").alias("avg_bright"),
+        exact_mean("frp").alias("avg_frp"),
     )
 
 

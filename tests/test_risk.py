@@ -106,3 +106,30 @@ def test_scores_stay_in_range(spark):
     for r in report(spark, weather_rows()).collect():
         if r["risk_index"] is not None:
             assert -0.3 <= r["risk_index"] <= 0.7
+
+
+def test_repeated_input_rows_leave_report_unchanged(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from emberline.operators import spatial as S
+    from emberline.session import checkpoint_root
+    from emberline.sources import tables as T
+
+    tables = f"{data_root}/sf0.001"
+    index = S.county_index(T.read_boundaries(spark, tables), checkpoint_root(spark))
+    detections = D.landed_detections(T.read_detections(spark, tables))
+    weather = W.loadable_weather(T.read_weather(spark, tables))
+
+    def build(det, wea):
+        enriched = S.assign_county(T.clean_detections(det), index, f"{checkpoint_root(spark)}/repeat-far")
+        fires = D.county_day_fires(D.qualified_detections(enriched))
+        return sorted(map(tuple, R.risk_report(R.weather_fire_join(W.weather_distinct(wea), fires)).collect()), key=repr)
+
+    base = build(detections, weather)
+    repeated = build(
+        detections.unionByName(detections.where(F.xxhash64(*detections.columns) % 3 == 0)),
+        weather.unionByName(weather.where(F.xxhash64("geoid", "date") % 2 == 0)),
+    )
+    assert repeated == base
+    scores = [r[-1] for r in base if r[-1] is not None]
+    assert scores and all(-0.3 <= s <= 0.7 for s in scores)

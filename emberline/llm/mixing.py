@@ -75,24 +75,25 @@ def drawn_blocks(sources: DataFrame, seed: int) -> DataFrame:
         F.round(F.col("target") * F.col("blocks") / F.col("source_size")).cast("long"),
     )
     planned = sources.where("source_size > 0").withColumn("_slots", slots)
-    total = planned.select(F.ceil(F.sum("_slots") / SHARD_BLOCKS).alias("_shards"))
+    total = planned.agg(F.sum("_slots")).first()[0] or 0
+    shards = F.lit(max(1, -(-total // SHARD_BLOCKS)))
     chunks = (
         planned.where("_slots > 0")
         .withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_slots") - 1) / SLOTS_PER_ROW))))
-        .repartition("source_no", "_chunk")
+        # by count: what these few rows grow into is not in their size
+        .repartition(max(1, total // SLOTS_PER_ROW), "source_no", "_chunk")
     )
     first = F.col("_chunk") * SLOTS_PER_ROW
-    each = chunks.crossJoin(F.broadcast(total)).select(
+    each = chunks.select(
         "source_no",
         "blocks",
-        "_shards",
         F.explode(F.sequence(first, F.least(first + SLOTS_PER_ROW, F.col("_slots")) - 1)).alias("_slot"),
     )
     turn = F.floor(F.col("_slot") / F.col("blocks"))
     return each.select(
         "source_no",
         permuted(F.col("_slot") % F.col("blocks"), F.col("blocks"), F.lit(seed), F.col("source_no"), turn).alias("block"),
-        F.pmod(F.xxhash64(F.lit(seed + 1), F.col("source_no"), F.col("_slot")), F.col("_shards")).alias("shard"),
+        F.pmod(F.xxhash64(F.lit(seed + 1), F.col("source_no"), F.col("_slot")), shards).alias("shard"),
     )
 
 
@@ -136,7 +137,8 @@ def mixed_spans(
         ),
     )
     return (
-        cut.join(times, ["source_no", "block"], "left")
+        # a hint, for the slots stem from a few rows and look small enough to broadcast
+        cut.join(times.hint("merge"), ["source_no", "block"], "left")
         .withColumn("from_word", F.greatest(F.col("block") * block_words - F.col("_start"), F.lit(0)))
         .withColumn("to_word", F.least((F.col("block") + 1) * block_words - F.col("_start"), F.col("size")))
         .withColumn("times", F.coalesce("times", F.lit(0)))

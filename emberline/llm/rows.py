@@ -49,3 +49,33 @@ def with_running_start(
         .withColumn(start, F.col("_base") + F.col("_inner"))
         .drop("_value", "_bucket", "_inner", "_base")
     )
+
+
+def content_key(*columns: str) -> Column:
+    """Two 64-bit hashes of the columns: equal for equal content, and for a corpus of
+    any real size for nothing else."""
+    return F.struct(F.xxhash64(*columns).alias("a"), F.xxhash64(F.lit("second"), *columns).alias("b"))
+
+
+def dealt_into_cells(members: DataFrame, group: str, row: str, limit: int) -> DataFrame:
+    """Split the pairs of each group into cells of at most about twice ``limit`` rows.
+
+    Groups beyond ``limit`` are dealt into chunks, and each pair of chunks is a cell
+    (``_low``, ``_high``): a chunk with itself or with another. Every pair of a group
+    meets in one cell, whatever its size, and no task holds a whole large group.
+    """
+    large = (
+        members.groupBy(group)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > limit)
+        .select(group, F.ceil(F.col("_rows") / limit).cast("int").alias("_chunks"))
+    )
+    chunks = F.coalesce("_chunks", F.lit(1))
+    return (
+        members.join(large, group, "left")
+        .withColumn("_chunk", F.pmod(F.xxhash64(row), chunks).cast("int"))
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), chunks - 1)))
+        .withColumn("_low", F.least("_chunk", "_other"))
+        .withColumn("_high", F.greatest("_chunk", "_other"))
+        .drop("_chunks", "_other")
+    )

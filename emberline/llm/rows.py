@@ -79,3 +79,23 @@ def dealt_into_cells(members: DataFrame, group: str, row: str, limit: int) -> Da
         .withColumn("_high", F.greatest("_chunk", "_other"))
         .drop("_chunks", "_other")
     )
+
+
+def with_class_ids(rows: DataFrame, id_column: str, class_column: str) -> DataFrame:
+    """Name each ``component`` by the smallest id in it.
+
+    ``rows`` has ``row``, an id, ``links`` and ``component``, the last two NULL for rows
+    that take no part: those are classes of their own. ``kept`` is true for one row of a
+    class, the first with that id. Returns id, n_links, the class and kept.
+    """
+    known = stored(rows, "components")
+    first = known.groupBy("component").agg(
+        F.min(id_column).alias("_id"), F.min(F.struct(F.col(id_column).isNull(), F.col(id_column), F.col("row")))["row"].alias("_row")
+    )
+    alone = F.col("component").isNull()
+    return known.join(first, "component", "left").select(
+        id_column,
+        F.coalesce("links", F.lit(0)).alias("n_links"),
+        F.when(alone, F.col(id_column)).otherwise(F.col("_id")).alias(class_column),
+        (alone | (F.col("row") == F.col("_row"))).alias("kept"),
+    )

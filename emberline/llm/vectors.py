@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberline.llm.components import components
-from emberline.llm.rows import content_key, dealt_into_cells, stored
+from emberline.llm.rows import content_key, dealt_into_cells, stored, with_class_ids
 
 THRESHOLD = 0.95
 TREES = 12
@@ -185,17 +185,9 @@ def near_duplicates(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFra
         .join(joined.withColumnRenamed("node", "row"), "row", "left")
         .select("key", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "row").alias("component"))
     )
-    known = stored(table.drop("embedding").join(named, F.when(F.col("valid"), table["key"]) == named["key"], "left").drop("key"), "named")
-    smallest = known.groupBy("component").agg(F.min("vec_id").alias("smallest"))
-    return (
-        known.join(smallest, "component", "left")
-        .withColumn("component_id", F.when(F.col("component").isNull(), F.col("vec_id")).otherwise(F.col("smallest")))
-        .select(
-            "vec_id",
-            F.coalesce("links", F.lit(0)).alias("n_links"),
-            "component_id",
-            F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"),
-        )
+    rows = table.drop("embedding").join(named, F.when(F.col("valid"), table["key"]) == named["key"], "left")
+    return with_class_ids(rows.drop("key", "valid"), "vec_id", "component_id").withColumn(
+        "kept", F.col("vec_id").eqNullSafe(F.col("component_id"))
     )
 
 

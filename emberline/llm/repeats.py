@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.llm.rows import stored
-from emberline.llm.text import _BYTES, mixed, powers, text_slabs
+from emberline.llm.text import range_hash, running_sums, text_slabs
 
 MATCH_BYTES = 100
 #: Every match holds the same smallest anchor of this many bytes, wherever it stands.
@@ -22,17 +22,6 @@ LAST = (1 << 63) - 1
 STRETCH = "doc long, text_key long, start int, windows int, anchor long, content long, again boolean"
 
 
-def hashes(data: np.ndarray, base: int) -> np.ndarray:
-    """Running hash sums; those of a range are compared after ``range_hash``."""
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTES[data] * powers(base, len(data)), out=sums[1:])
-    return sums
-
-
-def range_hash(sums: np.ndarray, begin: np.ndarray, end: np.ndarray, base: int) -> np.ndarray:
-    return mixed((sums[end] - sums[begin]) * powers(pow(base, -1, 1 << 64), len(sums))[begin])
-
-
 def stretches(batches: Iterator[pa.RecordBatch], size: int = MATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut every text into stretches of windows of ``size`` bytes with the same anchor.
 
@@ -48,7 +37,7 @@ def stretches(batches: Iterator[pa.RecordBatch], size: int = MATCH_BYTES) -> Ite
             if len(data) < size:
                 continue
             places = np.arange(len(data) - ANCHOR_BYTES + 1)
-            sums = hashes(data, bases[0])
+            sums = running_sums(data, bases[0])
             short = range_hash(sums, places, places + ANCHOR_BYTES, bases[0])
             bits = np.uint64(int(len(data)).bit_length())
             least = (short >> bits << bits) | places.astype(np.uint64)
@@ -69,7 +58,7 @@ def stretches(batches: Iterator[pa.RecordBatch], size: int = MATCH_BYTES) -> Ite
             run = np.add.reduceat(valid.astype(np.int64), np.flatnonzero(new))[valid[new]]
             text = owner[start]
             name = short[anchor[start]].view(np.int64)
-            content = range_hash(hashes(data, bases[1]), start, start + run + size - 1, bases[1]).view(np.int64)
+            content = range_hash(running_sums(data, bases[1]), start, start + run + size - 1, bases[1]).view(np.int64)
             order = np.lexsort((start, content, name, text))
             again = np.zeros(len(start), dtype=bool)
             a, b = order[1:], order[:-1]

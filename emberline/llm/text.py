@@ -17,7 +17,13 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, *range(9, 14)]] = True
 _BYTES = np.random.default_rng(5).integers(1 << 62, 1 << 63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
+
+
+#: Bytes of words with punctuation and digits left off; letters beyond ASCII count.
+_LETTER = np.zeros(256, dtype=bool)
+_LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
+_FOLDED = np.arange(256, dtype=np.uint8)
+_FOLDED[65:91] += 32
 
 
 class Slab(NamedTuple):
@@ -54,19 +60,50 @@ def text_slabs(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         first = last
 
 
+def running_sums(data: np.ndarray, base: int = _BASE) -> np.ndarray:
+    """Sums from which ``range_hash`` gets the hash of any range of the bytes."""
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTES[data] * powers(base, len(data)), out=sums[1:])
+    return sums
+
+
+def range_hash(sums: np.ndarray, begin: np.ndarray, end: np.ndarray, base: int = _BASE) -> np.ndarray:
+    """Hashes of byte ranges: equal for equal bytes, wherever they stand."""
+    return mixed((sums[end] - sums[begin]) * powers(pow(base, -1, 1 << 64), len(sums))[begin])
+
+
+def word_edges(inside: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Begins and ends of the runs of true bytes; no run crosses from text to text."""
+    padded = np.zeros(len(inside) + 2, dtype=bool)
+    padded[1:-1] = inside
+    edge = np.zeros(len(inside) + 1, dtype=bool)
+    edge[ends] = True
+    return np.flatnonzero(padded[1:] & (~padded[:-1] | edge)), np.flatnonzero(padded[:-1] & (~padded[1:] | edge))
+
+
+def term_slabs(column: pa.Array, stems: tuple[int, ...]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Hashes of lower-cased words and of their first ``stems`` bytes, for longer words.
+
+    Yields (first text, number of texts, terms, the text of each term).
+    """
+    for first, data, ends in text_slabs(column):
+        begins, stops = word_edges(_LETTER[data], ends)
+        sums = running_sums(_FOLDED[data])
+        owner = np.searchsorted(ends, begins, side="right") - 1
+        terms, owners = [range_hash(sums, begins, stops)], [owner]
+        for n in stems:
+            long = stops - begins > n
+            terms.append(range_hash(sums, begins[long], begins[long] + n) ^ np.uint64(n))
+            owners.append(owner[long])
+        yield first, len(ends) - 1, np.concatenate(terms), np.concatenate(owners)
+
+
 def word_slabs(column: pa.Array) -> Iterator[Slab]:
     """Hash the words (runs of bytes between ASCII white space) of a text column.
     NULL counts as empty."""
     for first, data, ends in text_slabs(column):
-        inside = np.zeros(len(data) + 2, dtype=bool)
-        inside[1:-1] = ~_SPACE[data]
-        edge = np.zeros(len(data) + 1, dtype=bool)
-        edge[ends] = True
-        begins = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
-        stops = np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
-        sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(_BYTES[data] * powers(_BASE, len(data)), out=sums[1:])
-        words = mixed((sums[stops] - sums[begins]) * powers(_INVERSE, len(data) + 1)[begins])
+        begins, stops = word_edges(~_SPACE[data], ends)
+        words = range_hash(running_sums(data), begins, stops)
         yield Slab(first, words, np.searchsorted(begins, ends))
 
 

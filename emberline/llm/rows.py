@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.session import materialize, new_work_dir
+from emberline.session import new_work_dir
 
 #: Rows of one key that a window handles together, once a table is large.
 ROWS_PER_BUCKET = 20_000
@@ -16,7 +16,9 @@ MIN_BUCKETS = 64
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared work folder and read back: computed once, kept
     when an executor is lost, and stable for row numbers drawn in it."""
-    return materialize(df, f"{new_work_dir(df.sparkSession, 'llm')}/{name}")
+    path = f"{new_work_dir(df.sparkSession, 'llm')}/{name}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def bucket_count(rows: int) -> int:

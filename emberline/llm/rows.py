@@ -83,12 +83,13 @@ def dealt_into_cells(members: DataFrame, group: str, row: str, limit: int) -> Da
     )
 
 
-def with_class_ids(rows: DataFrame, id_column: str, class_column: str) -> DataFrame:
+def with_class_ids(rows: DataFrame, id_column: str, class_column: str, keep_row: bool = False) -> DataFrame:
     """Name each ``component`` by the smallest id in it.
 
     ``rows`` has ``row``, an id, ``links`` and ``component``, the last two NULL for rows
     that take no part: those are classes of their own. ``kept`` is true for one row of a
-    class, the first with that id. Returns id, n_links, the class and kept.
+    class, the first with that id. Returns id, n_links, the class and kept, after ``row``
+    if asked for.
     """
     known = stored(rows, "components")
     first = known.groupBy("component").agg(
@@ -96,6 +97,7 @@ def with_class_ids(rows: DataFrame, id_column: str, class_column: str) -> DataFr
     )
     alone = F.col("component").isNull()
     return known.join(first, "component", "left").select(
+        *(["row"] if keep_row else []),
         id_column,
         F.coalesce("links", F.lit(0)).alias("n_links"),
         F.when(alone, F.col(id_column)).otherwise(F.col("_id")).alias(class_column),

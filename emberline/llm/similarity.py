@@ -140,7 +140,7 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     return common
 
 
-def similar_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, row: str | None = None) -> DataFrame:
     """Link texts whose sets of 5-word shingles have a Jaccard similarity of at least
     ``similarity``, and name the classes that the links join.
 
@@ -149,6 +149,7 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     smallest doc_id reachable) and ``kept`` (true for one row of each class). Equal texts
     link; a text of under five words has one shingle, made of all of them. NULL texts
     and texts without words link with nothing. Repeated rows are rows of their own.
+    ``row`` names a column of unique whole numbers to return as ``row`` with the rest.
 
     Equal texts are compared once, with their number. Texts that share a band of MinHash
     values are compared value by value, as long as they are likely enough to be similar;
@@ -157,9 +158,10 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """
     least = least_matches(similarity)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    keyed = docs.select("doc_id", content_key("text").alias("key"), "text")
+    number = F.col(row) if row else F.monotonically_increasing_id()
+    keyed = docs.select(number.alias("row"), "doc_id", content_key("text").alias("key"), "text")
     signed = stored(
-        keyed.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("key.a").alias("key_a"), F.col("key.b").alias("key_b"), "text")
+        keyed.select("row", "doc_id", F.col("key.a").alias("key_a"), F.col("key.b").alias("key_b"), "text")
         .mapInArrow(signatures, f"row long, doc_id {kind}, key_a long, key_b long, signature binary"),
         "signed",
     )
@@ -206,7 +208,14 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         .join(joined.withColumnRenamed("node", "row"), "row", "left")
         .select(*key, (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "row").alias("component"))
     )
-    return with_class_ids(signed.drop("signature").join(named, key, "left").drop(*key), "doc_id", "class_id")
+    return with_class_ids(signed.drop("signature").join(named, key, "left").drop(*key), "doc_id", "class_id", row is not None)
+
+
+def one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """The documents (doc_id, text and any columns) without those similar to a kept one."""
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "documents")
+    dropped = similar_texts(numbered, similarity, "_row").where("not kept").select(F.col("row").alias("_row"))
+    return numbered.join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

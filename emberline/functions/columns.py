@@ -27,9 +27,16 @@ def is_number_outside(col: Column | str, low: float, high: float) -> Column:
 
 
 def pad_geoid(col: Column | str) -> Column:
-    """County id as five characters, left-padded with zeros (``1001`` -> ``01001``)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.lpad(c.cast("string"), 5, "0")
+    """County id of at least five characters, left-padded with zeros (``1001`` -> ``01001``).
+    A longer id is no county's and stays as it is."""
+    c = (F.col(col) if isinstance(col, str) else col).cast("string")
+    return F.when(F.length(c) < 5, F.lpad(c, 5, "0")).otherwise(c)
+
+
+def file_path() -> Column:
+    """The path of the file a row was read from, with spaces and the like as they are
+    in the name, not as in a URL."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
 
 def first_element(arr: Column) -> Column:

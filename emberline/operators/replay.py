@@ -61,8 +61,8 @@ def fire_versions(keys: DataFrame) -> DataFrame:
     run day of the next change (NULL for the last)."""
     per_run = keys.groupBy("geoid", "date", "first_run").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.col("bright_ti4").cast(D.EXACT_SUM_TYPE)).alias("sb"),
-        F.sum(F.col("frp").cast(D.EXACT_SUM_TYPE)).alias("sf"),
+        F.sum("bright_ti4").alias("sb"),
+        F.sum("frp").alias("sf"),
     )
     w = Window.partitionBy("geoid", "date").orderBy("first_run")
     running = Window.partitionBy("geoid", "date").orderBy("first_run").rowsBetween(Window.unboundedPreceding, 0)
@@ -73,8 +73,8 @@ def fire_versions(keys: DataFrame) -> DataFrame:
         F.col("first_run").alias("since"),
         F.lead("first_run").over(w).alias("until"),
         n.alias("num_fires"),
-        (F.sum("sb").over(running) / n).cast("double").alias("avg_bright"),
-        (F.sum("sf").over(running) / n).cast("double").alias("avg_frp"),
+        (F.sum("sb").over(running) / n).alias("avg_bright"),
+        (F.sum("sf").over(running) / n).alias("avg_frp"),
     )
 
 

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions import geometry as G
 from emberline.operators.boundaries import boundary_edges
-from emberline.session import materialize
+from emberline.session import materialize, path_exists
 
 # Estimated in-memory bytes above which an index table is joined by shuffle
 # instead of broadcast.
@@ -240,10 +240,7 @@ def county_index(
     spark = boundaries.sparkSession
     key = f"v{INDEX_FORMAT}-" + boundary_fingerprint(boundaries) + ("" if cell_size is None else f"c{cell_size!r}")
     path = f"{root.rstrip('/')}/county-index-{key}"
-    try:
-        meta = spark.read.parquet(f"{path}/meta").first()
-    except Exception:
-        meta = None
+    meta = spark.read.parquet(f"{path}/meta").first() if path_exists(spark, f"{path}/meta/_SUCCESS") else None
     if meta is None:
         index = build_county_index(boundaries, path, cell_size, broadcast_limit)
         extent = index.extent or (None, None, None, None)

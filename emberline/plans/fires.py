@@ -8,7 +8,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline import schemas
+from emberline import config, schemas
 from emberline.functions.columns import resolve_run_date
 from emberline.operators import boundaries as B
 from emberline.operators import detections as D
@@ -16,7 +16,7 @@ from emberline.operators import ingest as I
 from emberline.operators import reports as RP
 from emberline.operators import spatial as S
 from emberline.plans.common import JobRun, enriched_detections, fires, qualified
-from emberline.session import materialize
+from emberline.session import materialize, path_exists
 from emberline.sources import files as FS
 from emberline.sources import tables as T
 
@@ -57,18 +57,23 @@ def assignment_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 def land_detections(detections: DataFrame, root: str, run_dates=None) -> DataFrame:
     """Land the given run days (default: yesterday in UTC; ``"all"``: every day) as raw
-    CSV per run day and feed, keeping rows inside the landing box. Returns the kept rows."""
+    CSV per run day and feed, keeping rows inside the landing box. A requested day and feed
+    without rows replaces what was landed before by an empty file. Returns the kept rows."""
+    days = None
     if run_dates != "all":
         days = [str(resolve_run_date(d)) for d in (run_dates if isinstance(run_dates, (list, tuple)) else [run_dates])]
         detections = detections.where(F.col("run_date").isin(days))
     landed = D.landed_detections(detections)
     FS.write_landed_detections(landed, root)
-    requested = {
-        (r["run_date"], r["source"])
-        for r in D.landed_detections(detections, box=(-math.inf, -math.inf, math.inf, math.inf))
-        .select("run_date", "source").distinct().collect()
-    }
-    present = {(r["run_date"], r["source"]) for r in landed.select("run_date", "source").distinct().collect()}
+    if days is not None:
+        requested = {(day, feed) for day in days for feed in config.DETECTION_FEEDS}
+    else:
+        requested = {
+            (str(r["run_date"]), r["source"])
+            for r in D.landed_detections(detections, box=(-math.inf, -math.inf, math.inf, math.inf))
+            .select("run_date", "source").distinct().collect()
+        }
+    present = {(str(r["run_date"]), r["source"]) for r in landed.select("run_date", "source").distinct().collect()}
     FS.write_empty_landing_groups(detections.sparkSession, root, sorted(requested - present))
     return landed
 
@@ -130,10 +135,10 @@ def backfill_boundaries(
     index = S.build_county_index(boundaries, f"{work}/index")
     raw = FS.read_landed_detections(spark, landing_root)
     landed_days = [r["run_date"] for r in raw.select("run_date").distinct().collect()]
-    try:
-        stored_days = [r["run_date"] for r in FS.read_enriched_detections(spark, enriched_root).select("run_date").distinct().collect()]
-    except Exception:
-        stored_days = []
+    stored_days = []
+    if path_exists(spark, enriched_root):
+        stored = FS.read_enriched_detections(spark, enriched_root)
+        stored_days = [r["run_date"] for r in stored.select("run_date").distinct().collect()]
     enriched = S.assign_county(T.clean_detections(raw), index, f"{work}/far")
     FS.write_enriched_days(enriched, enriched_root, set(landed_days) | set(stored_days), landed_days)
 
@@ -189,23 +194,19 @@ def merge_fire_summary(enriched_batch: DataFrame, store: str, work: str) -> None
     batch = D.qualified_detections(enriched_batch)
     batch = materialize(batch, f"{work}/batch")
     touched_dates = batch.select("date").distinct()
-    try:
-        stored = spark.read.parquet(keys_path)
-    except Exception:
-        stored = None
-    if stored is not None:
-        old_keys = stored.join(touched_dates, "date", "left_semi")
+    if path_exists(spark, keys_path):
+        old_keys = spark.read.parquet(keys_path).join(touched_dates, "date", "left_semi")
         keys = materialize(old_keys.unionByName(batch).distinct(), f"{work}/keys")
     else:
         keys = batch
     keys.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(keys_path)
     touched = batch.select("geoid", "date").distinct()
     recounted = D.county_day_fires(_county_day_join(keys, touched, "left_semi"))
-    try:
+    if path_exists(spark, summary_path):
         old_summary = spark.read.parquet(summary_path).join(touched_dates, "date", "left_semi")
         kept = _county_day_join(old_summary, touched, "left_anti")
         day_rows = kept.unionByName(recounted.select(kept.columns))
-    except Exception:
+    else:
         day_rows = recounted
     day_rows = materialize(day_rows, f"{work}/summary_days")
     (

@@ -87,6 +87,14 @@ def shared_root(spark: SparkSession) -> str:
     return configured.rstrip("/") if configured else checkpoint_root(spark)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``. A store that cannot be asked raises, so an
+    outage is never taken for an empty table."""
+    jvm = spark.sparkContext._jvm
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A folder for one run of one job, unique under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

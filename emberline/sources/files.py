@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emberline import schemas
+from emberline.functions.columns import file_path
 
 # CSV options that keep values exactly: no whitespace trimming, NULL as an
 # empty field, an empty string quoted, NaN and infinities spelled out. On read,
@@ -38,6 +39,7 @@ CSV_READ_OPTIONS = {
     "emptyValue": "",
     "escape": '"',
     "mode": "PERMISSIVE",
+    "multiLine": "true",
     "positiveInf": "Infinity",
     "negativeInf": "-Infinity",
 }
@@ -162,7 +164,7 @@ def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
         .csv(base)
     )
     return df.select(
-        F.regexp_replace(F.col("_metadata.file_path"), r"^.*?" + _path_suffix_pattern(base), "").alias("object_name"),
+        F.regexp_replace(file_path(), r"^.*?" + _path_suffix_pattern(base), "").alias("object_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         *schemas.WEATHER_FILE_NAMES,
     )

@@ -41,7 +41,8 @@ def start_refresh_on_arrival(
             .partitionBy("batch")
             .parquet(weather_table)
         )
-        loaded = spark.read.parquet(weather_table).select(schemas.WEATHER_TABLE_NAMES)
+        # declared, for a batch of files with headers alone leaves no file to infer it from
+        loaded = spark.read.schema(batch.schema).parquet(weather_table).select(schemas.WEATHER_TABLE_NAMES)
         combined = materialize(
             R.weather_fire_join(W.weather_distinct(loaded), fires), f"{work}/combined-{batch_id}"
         )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from emberline import schemas
-from emberline.functions.columns import is_loadable_object, pad_geoid
+from emberline.functions.columns import file_path, is_loadable_object, pad_geoid
 from emberline.sources.files import CSV_READ_OPTIONS
 
 # The file source ignores files older than this, measured from the newest file
@@ -39,7 +39,7 @@ def arrivals_stream(spark: SparkSession, landing: str, max_files_per_trigger: in
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     base = landing.rstrip("/").split("://", 1)[-1]
     rows = reader.csv(landing)
-    relative = F.regexp_extract(F.col("_metadata.file_path"), r"^.*?" + _escape(base) + r"/[^/]+/(.*)$", 1)
+    relative = F.regexp_extract(file_path(), r"^.*?" + _escape(base) + r"/[^/]+/(.*)$", 1)
     return rows.select(
         relative.alias("object_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),

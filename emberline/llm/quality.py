@@ -93,7 +93,6 @@ class Linear:
             curve = (z * (weight * p * (1 - p))[:, None]).T @ z + np.diag(penalty)
             step = np.linalg.solve(curve, slope)
             self.weights -= step / max(1.0, np.abs(step).max())
-        self.weights = self.weights
 
     def standard(self, x: np.ndarray) -> np.ndarray:
         return np.concatenate([np.clip((x - self.mean) / self.scale, -8, 8), np.ones((len(x), 1))], axis=1)
@@ -113,7 +112,7 @@ def co_train(views: list[np.ndarray], label: np.ndarray) -> tuple[list[Linear],
     the other view was sure about; a view is asked only for what it has shown to get
     right on the labelled rows. A fifth of those is kept apart to weigh the views.
     """
-    known = np.flatnonzero(~np.isnan(label))
+    known = np.random.default_rng(1).permutation(np.flatnonzero(~np.isnan(label)))
     apart = known[::5] if len(known) >= 50 else known
     taught = np.setdiff1d(known, apart) if len(known) >= 50 else known
     pool = np.flatnonzero(np.isnan(label))

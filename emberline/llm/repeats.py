@@ -14,7 +14,8 @@ from emberline.llm.text import range_hash, running_sums, text_slabs
 
 MATCH_BYTES = 100
 #: Every match holds the same smallest anchor of this many bytes, wherever it stands.
-ANCHOR_BYTES = 16
+#: Long enough that everyday phrases rarely share one.
+ANCHOR_BYTES = 24
 WINDOWS_PER_TASK = 200_000
 BATCH_WINDOWS = 16_384
 LAST = (1 << 63) - 1

@@ -51,9 +51,10 @@ def label_model(votes: np.ndarray, rounds: int = 30) -> np.ndarray:
     divided by how much it agrees with the others beyond what the class explains.
     """
     cast = np.stack([votes == v for v in (-1, 0, 1)], axis=2).astype(float)
-    total = votes.sum(axis=1)
-    positive = np.where(total > 0, 0.9, 0.1)
-    weight = np.ones(votes.shape[1])
+    centred = votes - votes.mean(axis=0)
+    spread = np.sqrt((centred**2).mean(axis=0)) + 1e-9
+    alone = 1 / np.clip((centred.T @ centred) / len(votes) / np.outer(spread, spread), 0, 1).sum(axis=1).clip(1)
+    positive = np.where(votes @ alone > 0, 0.9, 0.1)
     for _ in range(rounds):
         rate = [(np.einsum("n,njv->jv", p, cast) + 0.1) / (p.sum() + 0.3) for p in (positive, 1 - positive)]
         evidence = np.einsum("njv,jv->nj", cast, np.log(rate[0]) - np.log(rate[1]))

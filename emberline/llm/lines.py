@@ -10,6 +10,11 @@ from emberline.llm.rows import content_key, stored
 MAX_EDITS = 2
 #: Shorter lines are compared exactly: two edits would turn one into any other.
 MIN_CHARS = 24
+#: Lines in a segment above which its lines are compared where they meet, not as pairs.
+CROWDED = 50
+#: Lines of a crowded segment that one task compares with those that search in it.
+LINES_PER_CELL = 5_000
+LETTER_GROUPS = 32
 #: Line numbers sent to every task at most; beyond it they are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
 
@@ -50,6 +55,49 @@ def probes(line: str, edits: int) -> Column:
     return F.array(*keys)
 
 
+def letter_counts(line: str) -> Column:
+    """How many characters of a line fall into each group of character codes."""
+    letters = F.split(F.col(line), "")
+    return F.transform(
+        F.sequence(F.lit(0), F.lit(LETTER_GROUPS - 1)),
+        lambda group: F.size(F.filter(letters, lambda letter: F.ascii(letter) % LETTER_GROUPS == group)),
+    )
+
+
+def crowded_matches(lines: DataFrame, crowded: DataFrame, edits: int) -> DataFrame:
+    """Pairs of lines within ``edits`` that share a crowded segment.
+
+    Boilerplate with other words filled in shares long segments, but few such lines are
+    close. So only matches leave the join: letter counts, of which an edit moves two at
+    most, refute nearly all others before the edit distance is computed, and a pair is
+    compared in the first segment that it shares. Segments are dealt into cells.
+    """
+    keys, found = segments("line", edits), F.array_distinct(probes("line", edits))
+    index = lines.select("line_no", F.explode(keys).alias("segment")).join(crowded, "segment")
+    search = lines.select(F.col("line_no").alias("other"), F.explode(found).alias("segment")).join(crowded, "segment")
+    index = stored(index.withColumn("cell", F.pmod(F.xxhash64("line_no"), "cells")).drop("cells"), "crowded")
+    search = stored(search.withColumn("cell", F.explode(F.sequence(F.lit(0), F.col("cells") - 1))).drop("cells"), "crowded")
+    members = index.select("line_no").union(search.select("other")).distinct()
+    texts = stored(
+        lines.join(members, "line_no", "left_semi").select("line_no", "line", letter_counts("line").alias("letters"), keys.alias("keys"), found.alias("found")),
+        "texts",
+    )
+    here = index.join(texts.drop("found"), "line_no")
+    there = search.join(texts.select(F.col("line_no").alias("other"), F.col("line").alias("_line"), F.col("letters").alias("_letters"), "found"), "other")
+    moved = sum((F.abs(F.col("letters")[group] - F.col("_letters")[group]) for group in range(LETTER_GROUPS)), F.lit(0))
+    once = (F.col("line_no") < F.col("other")) | (F.length("line") < F.length("_line"))
+    close = F.when(
+        once & (moved <= 2 * edits),
+        F.when(F.array_intersect("keys", "found")[0] == F.col("segment"), F.levenshtein("line", "_line", edits) >= 0),
+    )
+    return (
+        here.hint("merge")
+        .join(there, ["segment", "cell"])
+        .where(close)
+        .select(F.least("line_no", "other").alias("low"), F.greatest("line_no", "other").alias("high"))
+    )
+
+
 def text_lines(docs: DataFrame) -> DataFrame:
     """The lines of every text that are not blank, with their place and content hashes."""
     return (
@@ -69,8 +117,16 @@ def similar_lines(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN
     long = lines.where(F.length("line") >= min_chars)
     index = long.select("line_no", F.explode(segments("line", edits)).alias("segment"))
     search = long.select(F.col("line_no").alias("other"), F.explode(F.array_distinct(probes("line", edits))).alias("segment"))
+    crowded = stored(
+        index.groupBy("segment")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .where(F.col("rows") > CROWDED)
+        .select("segment", F.ceil(F.col("rows") / LINES_PER_CELL).alias("cells")),
+        "segments",
+    )
     pairs = stored(
-        index.hint("merge")
+        index.join(crowded, "segment", "left_anti")
+        .hint("merge")
         .join(search, "segment")
         .where("line_no != other")
         .select(F.least("line_no", "other").alias("low"), F.greatest("line_no", "other").alias("high"))
@@ -85,6 +141,7 @@ def similar_lines(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN
         .join(texts.toDF("high", "_high"), "high")
         .where(F.levenshtein("_low", "_high", edits) >= 0)
         .select("low", "high")
+        .union(crowded_matches(long, crowded, edits))
     )
 
 

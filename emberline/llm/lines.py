@@ -115,8 +115,9 @@ def similar_lines(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN
     found by common segments and then compared in a band around the diagonal.
     """
     long = lines.where(F.length("line") >= min_chars)
-    index = long.select("line_no", F.explode(segments("line", edits)).alias("segment"))
-    search = long.select(F.col("line_no").alias("other"), F.explode(F.array_distinct(probes("line", edits))).alias("segment"))
+    chars = F.length("line")
+    index = long.select("line_no", chars.alias("chars"), F.explode(segments("line", edits)).alias("segment"))
+    search = long.select(F.col("line_no").alias("other"), chars.alias("_chars"), F.explode(F.array_distinct(probes("line", edits))).alias("segment"))
     crowded = stored(
         index.groupBy("segment")
         .agg(F.count(F.lit(1)).alias("rows"))
@@ -128,7 +129,7 @@ def similar_lines(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN
         index.join(crowded, "segment", "left_anti")
         .hint("merge")
         .join(search, "segment")
-        .where("line_no != other")
+        .where("line_no < other or chars < _chars")  # lines of one length find each other
         .select(F.least("line_no", "other").alias("low"), F.greatest("line_no", "other").alias("high"))
         .distinct(),
         "pairs",
@@ -142,6 +143,7 @@ def similar_lines(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN
         .where(F.levenshtein("_low", "_high", edits) >= 0)
         .select("low", "high")
         .union(crowded_matches(long, crowded, edits))
+        .distinct()
     )
 
 

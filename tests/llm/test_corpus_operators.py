@@ -154,6 +154,19 @@ def test_similar_lines_match_brute_force(spark):
     assert {tuple(r) for r in lines.similar_lines(table).collect()} == want
 
 
+@pytest.mark.parametrize("per_cell", [lines.LINES_PER_CELL, 7])
+def test_crowded_segments_match_brute_force(spark, monkeypatch, per_cell):
+    """Made-up boilerplate: one long sentence with words and digits filled in."""
+    monkeypatch.setattr(lines, "LINES_PER_CELL", per_cell)
+    draw, base = random.Random(8), prose(70, 6)
+    rows = {f"{base} {draw.choice(WORDS[:12])} {draw.randrange(40)} {prose(71, 3)}" for _ in range(150)}
+    rows = sorted(rows | {f"{base} é{draw.choice(WORDS[:5])}, {prose(71, 3)}" for _ in range(20)})
+    assert len(rows) > 2 * lines.CROWDED
+    table = stored(spark.createDataFrame(list(enumerate(rows)), "line_no long, line string"), "lines")
+    want = {(i, j) for i, j in itertools.combinations(range(len(rows)), 2) if distance(rows[i], rows[j]) <= lines.MAX_EDITS}
+    assert {tuple(r) for r in lines.similar_lines(table).collect()} == want
+
+
 def test_shared_lines_stay_once(docs, none):
     shared = prose(9, 40)
     left = lines.without_repeated_lines(docs)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberline import config, schemas
-from emberline.functions.columns import pad_geoid
+from emberline.functions.columns import pad_geoid, resolve_run_date
 from emberline.operators import detections as D
 from emberline.plans import fires
 from emberline.session import path_exists
@@ -80,3 +80,18 @@ def test_a_damaged_store_raises_and_is_left_alone(spark, scratch):
     with pytest.raises(Exception):
         fires.merge_fire_summary(rows, f"{scratch}/store", f"{scratch}/work")
     assert spark.read.text(keys).collect() == before
+
+
+@pytest.mark.parametrize("missing", [None, ""])
+def test_run_day_left_out_is_yesterday_in_utc(missing):
+    before = dt.datetime.now(dt.timezone.utc).date()
+    found = resolve_run_date(missing)
+    after = dt.datetime.now(dt.timezone.utc).date()
+    assert before - dt.timedelta(days=1) <= found <= after - dt.timedelta(days=1)
+
+
+def test_run_day_must_be_a_real_date():
+    assert resolve_run_date("2024-07-01") == resolve_run_date(DAY) == DAY
+    for wrong in ("2024-02-30", "07/01/2024", "today"):
+        with pytest.raises(ValueError):
+            resolve_run_date(wrong)

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,6 +110,21 @@ class SuffixLevels:
         return out
 
 
+def stretch_bytes(batches: Iterator[pa.RecordBatch], size: int = MATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The bytes of the stretches wanted of each text (``s``: start, windows, anchor)."""
+    for batch in batches:
+        wanted = batch.column("s")
+        start, windows, anchor = wanted.flatten().flatten()
+        owner = pc.list_parent_indices(wanted)
+        texts = [memoryview(text.as_buffer()) for text in batch.column("text").cast(pa.large_binary())]
+        ends = start.to_numpy() + windows.to_numpy() + (size - 1)
+        cut = [bytes(texts[text][begin:end]) for text, begin, end in zip(owner.to_pylist(), start.to_pylist(), ends.tolist())]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc").take(owner), batch.column("text_key").take(owner), start, windows, anchor, pa.array(cut, pa.binary())],
+            names=["doc", "text_key", "start", "windows", "anchor", "bytes"],
+        )
+
+
 def repeated_windows(batches: Iterator[pa.RecordBatch], size: int = MATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """Runs of windows (doc, text_key, from, to in bytes) that appeared earlier.
 
@@ -177,12 +193,10 @@ def repeated_spans(docs: DataFrame, size: int = MATCH_BYTES) -> DataFrame:
     open_ = stored(varied.where("not again and doc = _first").select("doc", "text_key", "start", "windows", "anchor"), "open")
     tasks = max(1, (open_.agg(F.sum("windows")).first()[0] or 0) // WINDOWS_PER_TASK)
     wanted = open_.groupBy("doc", "text_key").agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("s"))
-    bytes_ = F.substring(F.encode("text", "UTF-8"), F.col("s.start") + 1, F.col("s.windows") + size - 1)
     compared = (
         text.dropDuplicates(["doc", "text_key"])
         .join(wanted, ["doc", "text_key"])
-        .withColumn("s", F.explode("s"))
-        .select("doc", "text_key", "s.start", "s.windows", "s.anchor", bytes_.alias("bytes"))
+        .mapInArrow(lambda batches: stretch_bytes(batches, size), "doc long, text_key long, start int, windows int, anchor long, bytes binary")
         .repartition(tasks, "anchor")
         .sortWithinPartitions("doc", "start")
         .mapInArrow(lambda batches: repeated_windows(batches, size), "doc long, text_key long, from int, to int")

@@ -173,7 +173,8 @@ def repeated_spans(docs: DataFrame, size: int = MATCH_BYTES) -> DataFrame:
     """
     text = docs.select("doc", "text_key", "text")
     cut = text.mapInArrow(lambda batches: stretches(batches, size), STRETCH)
-    anchors = (
+    # written first, so that the join below can split an anchor that holds much of the corpus
+    anchors = stored(
         cut.groupBy("anchor")
         .agg(
             F.min("doc").alias("_first"),
@@ -181,11 +182,12 @@ def repeated_spans(docs: DataFrame, size: int = MATCH_BYTES) -> DataFrame:
             (F.min("content") != F.max("content")).alias("_varied"),
         )
         .where("_uses > 1")
-        .drop("_uses")
+        .drop("_uses"),
+        "anchors",
     )
     hits = stored(cut.join(anchors, "anchor").where("_varied or again or doc > _first"), "stretches")
     end = (F.col("start") + F.col("windows") + size - 1).cast("int")
-    firsts = hits.where("_varied").groupBy("anchor", "content").agg(F.min("doc").alias("_first"))
+    firsts = stored(hits.where("_varied").groupBy("anchor", "content").agg(F.min("doc").alias("_first")), "firsts")
     varied = hits.where("_varied").drop("_first").join(firsts, ["anchor", "content"])
     whole = hits.where("not _varied").select("doc", "text_key", "start", end.alias("to")).union(
         varied.where("again or doc > _first").select("doc", "text_key", "start", end)

@@ -1,4 +1,4 @@
-"""Embedding operators: near-duplicate links by a forest of random-projection trees,
+"""Embedding operators: near-duplicate links by crowds and random-projection trees,
 and exact top-k search by segment statistics."""
 
 from __future__ import annotations
@@ -42,15 +42,36 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def fit_forest(sample: np.ndarray, rows: int, seed: int = 11) -> list[list[tuple]]:
+def links_into(vectors: np.ndarray, others: np.ndarray, threshold: float) -> np.ndarray:
+    """How many of the ``others`` each vector links with."""
+    counts = [(vectors[start : start + 256] @ others.T >= threshold).sum(axis=1) for start in range(0, len(vectors), 256)]
+    return np.concatenate([np.zeros(0, dtype=np.int64), *counts])
+
+
+def crowds(sample: np.ndarray, least: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Centres that link with more than ``least`` sampled vectors, and the sample without those.
+
+    The vector with the most links is taken first, and what links with it is set aside;
+    in the end no vector left links with more than ``least`` others.
+    """
+    left, counts, centres = sample, links_into(sample, sample, threshold), []
+    while len(left) and counts.max() > least:
+        centres.append(left[counts.argmax()])
+        near = left @ centres[-1] >= threshold
+        near[counts.argmax()] = True
+        gone, left = left[near], left[~near]
+        counts = counts[~near] - links_into(left, gone, threshold)
+    return np.array(centres).reshape(-1, sample.shape[1]), left
+
+
+def fit_forest(sample: np.ndarray, least: int, seed: int = 11) -> list[list[tuple]]:
     """Random splits, tree by tree: (direction, low, high, left child, right child).
 
     Each split projects a node's vectors on a random direction and halves them; those
-    between the low and high mark belong to both halves. Nodes stop at about
-    ``LEAF_ROWS`` of the ``rows`` vectors. A child below 0 is a leaf.
+    between the low and high mark belong to both halves. Nodes stop at ``least`` sampled
+    vectors. A child below 0 is a leaf.
     """
     rng = np.random.default_rng(seed)
-    least = max(2, LEAF_ROWS * len(sample) // max(rows, 1))
     forest = []
     for _ in range(TREES):
         tree: list = []
@@ -74,11 +95,24 @@ def fit_forest(sample: np.ndarray, rows: int, seed: int = 11) -> list[list[tuple
     return forest
 
 
-def leaves_of(vectors: np.ndarray, forest: list[list[tuple]]) -> tuple[np.ndarray, np.ndarray]:
-    """Every (vector, leaf) pair; leaves are numbered through all trees."""
+def leaves_of(
+    vectors: np.ndarray, centres: np.ndarray, forest: list[list[tuple]], threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Every (vector, leaf) pair; leaves are numbered through all trees, crowds below 0.
+
+    A crowd takes what lies within twice the angle of a link from its centre, so it holds
+    every link of the vectors that link with the centre. Those need no tree.
+    """
     who, where = [], []
+    alone = np.ones(len(vectors), dtype=bool)
+    for start in range(0, len(centres), 256):
+        near = vectors @ centres[start : start + 256].T
+        alone &= ~(near >= threshold).any(axis=1)
+        inside, centre = np.nonzero(near >= 2 * threshold**2 - 1 - 1e-9)
+        who.append(inside)
+        where.append(-1 - start - centre)
     for number, tree in enumerate(forest):
-        todo = [(0 if tree else -1, np.arange(len(vectors)))]
+        todo = [(0 if tree else -1, np.flatnonzero(alone))]
         while todo:
             node, inside = todo.pop()
             if node < 0:
@@ -106,13 +140,15 @@ def near_duplicates(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFra
     """Link vectors whose cosine reaches ``threshold`` and name their components.
 
     ``vectors`` has ``vec_id`` and ``embedding`` (equally long); other columns are
-    ignored. Equal vectors are compared once, with their number. The others are placed
-    in the leaves of many random-projection trees and compared within each leaf, in
-    double precision; a pair counts in the first leaf it shares. A leaf that one tight
-    group fills is compared in cells. Returns one row per input row: vec_id, n_links,
-    component_id (smallest vec_id reachable) and kept. A vector that is NULL, empty,
-    zero or not finite links with nothing and is its own component; repeated rows are
-    vectors of their own.
+    ignored. Equal vectors are compared once, with their number. Groups too large for a
+    leaf, which the splits of a tree would part, are found around their centres and kept
+    whole. The other vectors are placed in the leaves of many random-projection trees.
+    Vectors are compared within each group and leaf, in double precision and in cells
+    where it is large; a pair counts in the first it shares.
+
+    Returns one row per input row: vec_id, n_links, component_id (smallest vec_id
+    reachable) and kept. A vector that is NULL, empty, zero or not finite links with
+    nothing and is its own component; repeated rows are vectors of their own.
     """
     spark = vectors.sparkSession
     nonzero = usable("embedding") & F.exists("embedding", lambda x: x != 0)
@@ -128,13 +164,15 @@ def near_duplicates(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFra
     sample = points.orderBy(F.xxhash64("row")).limit(SAMPLE).select("embedding").toArrow().column(0)
     if not len(sample):
         return table.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    forest = fit_forest(unit(matrix(sample)), points.count())
+    least = max(2, LEAF_ROWS * len(sample) // points.count())
+    centres, others = crowds(unit(matrix(sample)), least, threshold)
+    forest = fit_forest(others, least)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
-            who, leaf = leaves_of(unit(matrix(batch.column("embedding"))), forest)
+            who, leaf = leaves_of(unit(matrix(batch.column("embedding"))), centres, forest, threshold)
             order = np.lexsort((leaf, who))
             who, leaf = who[order], leaf[order]
             ends = np.searchsorted(who, np.arange(len(batch) + 1))

@@ -206,6 +206,19 @@ def test_vector_duplicates_and_matches_by_brute_force(spark):
         assert [(-r["score"], r["vec_id"]) for r in sorted(got, key=lambda r: r["rank"]) if r["query_id"] == q] == want
 
 
+def test_large_groups_of_near_copies_keep_their_links(spark):
+    """One group 24 times a leaf, in which most pairs, not all, are close enough to link."""
+    rng = np.random.default_rng(6)
+    x = rng.standard_normal((15_000, 16))
+    x[3_000:] = x[0] + 0.055 * np.linalg.norm(x[0]) * rng.standard_normal((12_000, 16))
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = np.concatenate([(part @ unit.T >= vectors.THRESHOLD).sum(axis=1) - 1 for part in np.array_split(unit, 30)])
+    table = stored(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>"), "crowd")
+    found = {r["vec_id"]: r["n_links"] for r in vectors.near_duplicates(table).collect()}
+    assert all(found[i] <= n for i, n in enumerate(links.tolist()))
+    assert sum(found.values()) >= 0.99 * links.sum()
+
+
 def test_classifiers_on_held_out_rows(spark, docs):
     """The texts are made up: a few mild insults mark the toxic ones, shouting the bad ones."""
     def text(i):

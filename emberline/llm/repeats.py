@@ -18,6 +18,8 @@ MATCH_BYTES = 100
 #: Long enough that everyday phrases rarely share one.
 ANCHOR_BYTES = 24
 WINDOWS_PER_TASK = 200_000
+#: Windows of one anchor that a task compares together, about 100 MB of them.
+WINDOWS_PER_ANCHOR = 1_000_000
 BATCH_WINDOWS = 16_384
 LAST = (1 << 63) - 1
 
@@ -111,17 +113,17 @@ class SuffixLevels:
 
 
 def stretch_bytes(batches: Iterator[pa.RecordBatch], size: int = MATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """The bytes of the stretches wanted of each text (``s``: start, windows, anchor)."""
+    """The bytes of the stretches wanted of each text (``s``: start, windows, anchor, crowded)."""
     for batch in batches:
         wanted = batch.column("s")
-        start, windows, anchor = wanted.flatten().flatten()
+        start, windows, anchor, crowded = wanted.flatten().flatten()
         owner = pc.list_parent_indices(wanted)
         texts = [memoryview(text.as_buffer()) for text in batch.column("text").cast(pa.large_binary())]
         ends = start.to_numpy() + windows.to_numpy() + (size - 1)
         cut = [bytes(texts[text][begin:end]) for text, begin, end in zip(owner.to_pylist(), start.to_pylist(), ends.tolist())]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc").take(owner), batch.column("text_key").take(owner), start, windows, anchor, pa.array(cut, pa.binary())],
-            names=["doc", "text_key", "start", "windows", "anchor", "bytes"],
+            [batch.column("doc").take(owner), batch.column("text_key").take(owner), start, windows, anchor, crowded, pa.array(cut, pa.binary())],
+            names=["doc", "text_key", "start", "windows", "anchor", "crowded", "bytes"],
         )
 
 
@@ -162,6 +164,34 @@ def repeated_windows(batches: Iterator[pa.RecordBatch], size: int = MATCH_BYTES)
             )
 
 
+def dealt_stretches(text: DataFrame, wanted: DataFrame, size: int = MATCH_BYTES) -> DataFrame:
+    """The stretches ``wanted`` (doc, text_key, start, windows, anchor) of ``text`` with their
+    bytes, dealt so that equal windows share a partition, in order of appearance.
+
+    Stretches are dealt by anchor. Where a passage is shared by very many documents, its
+    anchors have more windows than one task can hold: those are dealt one by one, by
+    their own bytes.
+    """
+    tasks = max(1, (wanted.agg(F.sum("windows")).first()[0] or 0) // WINDOWS_PER_TASK)
+    crowded = wanted.groupBy("anchor").agg(F.sum("windows").alias("_all")).where(F.col("_all") > WINDOWS_PER_ANCHOR)
+    starts = F.when(F.col("crowded"), F.sequence("start", F.col("start") + F.col("windows") - 1)).otherwise(F.array("start"))
+    pieces = (
+        wanted.join(F.broadcast(crowded.select("anchor", F.lit(True).alias("_crowded"))), "anchor", "left")
+        .withColumn("crowded", F.coalesce("_crowded", F.lit(False)))
+        .select("doc", "text_key", F.explode(starts).alias("start"), F.when(F.col("crowded"), 1).otherwise(F.col("windows")).alias("windows"), "anchor", "crowded")
+        .groupBy("doc", "text_key")
+        .agg(F.collect_list(F.struct("start", "windows", "anchor", "crowded")).alias("s"))
+    )
+    shape = "doc long, text_key long, start int, windows int, anchor long, crowded boolean, bytes binary"
+    return (
+        text.dropDuplicates(["doc", "text_key"])
+        .join(pieces, ["doc", "text_key"])
+        .mapInArrow(lambda batches: stretch_bytes(batches, size), shape)
+        .repartition(tasks, "anchor", F.when(F.col("crowded"), F.xxhash64("bytes")))
+        .sortWithinPartitions("doc", "start")
+    )
+
+
 def repeated_spans(docs: DataFrame, size: int = MATCH_BYTES) -> DataFrame:
     """Byte ranges of ``docs`` (doc, text_key, text) covered by a string of ``size`` bytes
     that also starts earlier: in a smaller ``doc``, or further up in the same one.
@@ -169,7 +199,7 @@ def repeated_spans(docs: DataFrame, size: int = MATCH_BYTES) -> DataFrame:
     Ranges may touch and overlap. Most stretches repeat as a whole or not at all, which
     their hashes tell. Only where an anchor stands in different surroundings are bytes
     compared: one copy of each such stretch goes through suffix arrays, which are
-    partitioned by anchor and grow in levels.
+    partitioned by anchor, and by window where an anchor has too many, and grow in levels.
     """
     text = docs.select("doc", "text_key", "text")
     cut = text.mapInArrow(lambda batches: stretches(batches, size), STRETCH)
@@ -193,15 +223,8 @@ def repeated_spans(docs: DataFrame, size: int = MATCH_BYTES) -> DataFrame:
         varied.where("again or doc > _first").select("doc", "text_key", "start", end)
     )
     open_ = stored(varied.where("not again and doc = _first").select("doc", "text_key", "start", "windows", "anchor"), "open")
-    tasks = max(1, (open_.agg(F.sum("windows")).first()[0] or 0) // WINDOWS_PER_TASK)
-    wanted = open_.groupBy("doc", "text_key").agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("s"))
-    compared = (
-        text.dropDuplicates(["doc", "text_key"])
-        .join(wanted, ["doc", "text_key"])
-        .mapInArrow(lambda batches: stretch_bytes(batches, size), "doc long, text_key long, start int, windows int, anchor long, bytes binary")
-        .repartition(tasks, "anchor")
-        .sortWithinPartitions("doc", "start")
-        .mapInArrow(lambda batches: repeated_windows(batches, size), "doc long, text_key long, from int, to int")
+    compared = dealt_stretches(text, open_, size).mapInArrow(
+        lambda batches: repeated_windows(batches, size), "doc long, text_key long, from int, to int"
     )
     return whole.toDF("doc", "text_key", "from", "to").union(compared)
 

@@ -102,10 +102,10 @@ def test_similar_texts_match_brute_force(docs, none):
     assert similarity.similar_texts(none).count() == 0
 
 
-def test_repeated_passages_match_brute_force(docs, none):
-    plain = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
+def passages_removed(rows):
+    """By brute force: doc_id to the number of bytes removed and the bytes kept."""
     seen, want = set(), {}
-    for r in sorted(plain.collect(), key=lambda r: r["doc_id"]):
+    for r in sorted(rows, key=lambda r: r["doc_id"]):
         data = (r["text"] or "").encode()
         gone = np.zeros(len(data), dtype=bool)
         for i in range(len(data) - 99):
@@ -113,12 +113,42 @@ def test_repeated_passages_match_brute_force(docs, none):
             gone[i : i + 100] |= window in seen
             seen.add(window)
         want[r["doc_id"]] = (int(gone.sum()), bytes(np.frombuffer(data, np.uint8)[~gone]))
+    return want
+
+
+def test_repeated_passages_match_brute_force(docs, none):
+    plain = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
+    want = passages_removed(plain.collect())
     found = repeats.deduplicated_passages(stored(plain, "plain")).collect()
     assert {r["doc_id"]: (r["n_removed"], bytes(r["kept"])) for r in found} == want
     assert repeats.deduplicated_passages(docs).count() == docs.count()
     assert repeats.deduplicated_passages(none).count() == 0
 
 
+def test_a_passage_in_many_documents_is_compared_in_many_tasks(spark, monkeypatch):
+    """Made-up texts around one passage; some share a part of their surroundings too."""
+    monkeypatch.setattr(repeats, "WINDOWS_PER_TASK", 1_000)
+    monkeypatch.setattr(repeats, "WINDOWS_PER_ANCHOR", 1_000, raising=False)
+    shared = prose(60, 60)
+    texts = [f"{prose(i, 20)} {prose(2000 + i % 40, 3)} {shared} {prose(3000 + i % 50, 3)} {prose(4000 + i, 20)}" for i in range(200)]
+    compare = repeats.repeated_windows
+
+    def watched(batches, size):
+        def counted():
+            windows = 0
+            for batch in batches:
+                windows += sum(batch.column("windows").to_pylist())
+                assert windows <= 5_000, "too many windows for one task"
+                yield batch
+
+        return compare(counted(), size)
+
+    monkeypatch.setattr(repeats, "repeated_windows", watched)
+    table = stored(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "passages")
+    found = repeats.deduplicated_passages(table).collect()
+    assert {r["doc_id"]: (r["n_removed"], bytes(r["kept"])) for r in found} == passages_removed(table.collect())
+
+
 def test_suffix_levels_know_earlier_windows():
     draw = np.random.default_rng(1).integers(0, 300, 2000).astype("S4")
     index, seen = repeats.SuffixLevels(), set()

@@ -15,6 +15,7 @@ BANDS = 48
 
 #: Public license notices, as they stand at the head of files and pages.
 NOTICES = {
+    "All-rights-reserved": ["All rights reserved."],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
@@ -50,13 +51,14 @@ def words(text: str) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), "[^a-z0-9]+"), lambda w: w != "")
 
 
-def shingle(all_words: str, at: Column) -> Column:
-    return F.xxhash64(*(F.get(all_words, at + k) for k in range(SHINGLE_WORDS)))
+def shingle(all_words: str, at: Column, length: int = SHINGLE_WORDS) -> Column:
+    """Hash of the words from ``at`` on; where the text ends earlier, of those that are left."""
+    return F.xxhash64(*(F.get(all_words, at + k) for k in range(length)))
 
 
-def places(all_words: str) -> Column:
+def places(all_words: str, length: int = SHINGLE_WORDS) -> Column:
     """Where shingles begin; none in a text of fewer words."""
-    n = F.size(all_words) - SHINGLE_WORDS
+    n = F.size(all_words) - length
     return F.when(n >= 0, F.sequence(F.lit(0), n)).otherwise(F.array().cast("array<int>"))
 
 
@@ -76,9 +78,19 @@ def license_matches(docs: DataFrame, notices: DataFrame, contained: float = CONT
     as long as the notices looked for and overlapping by half. Windows and notices meet by
     MinHash bands and are compared exactly. Returns, per row of ``docs`` and license found:
     doc_id, license, ``contained`` (share of the best notice) and ``word`` (where its window
-    begins). Texts without a notice, NULL texts and notices of under five words give no row;
-    repeated rows are searched one by one.
+    begins). A notice of under five words is one shingle of all its words, found where they
+    stand in a row; ``word`` is that place. Texts without a notice, NULL texts and notices
+    without words give no row; repeated rows are searched one by one.
     """
+    brief = (
+        notices.select("license", words("notice").alias("w"))
+        .where(F.size("w").between(1, SHINGLE_WORDS - 1))
+        .select("license", F.size("w").alias("length"), shingle("w", F.lit(0)).alias("own"))
+        .distinct()
+    )
+    by_length: dict[int, list[int]] = {}
+    for r in brief.collect():
+        by_length.setdefault(r["length"], []).append(r["own"])
     templates = stored(
         notices.select("license", words("notice").alias("w"))
         .select("license", F.array_distinct(F.transform(places("w"), lambda i: shingle("w", i))).alias("own"))
@@ -88,13 +100,22 @@ def license_matches(docs: DataFrame, notices: DataFrame, contained: float = CONT
         "notices",
     )
     looked_for = [r[0] for r in templates.select(F.explode("own")).distinct().collect()]
-    widths = [r[0] for r in templates.select("width").distinct().collect()]
-    if not looked_for:
+    widths = [r[0] for r in templates.select("width").distinct().collect()] or [2 * SHINGLE_WORDS]
+    if not looked_for and not by_length:
         return docs.select("doc_id", F.lit("").alias("license"), F.lit(0.0).alias("contained"), F.lit(0).alias("word")).limit(0)
-    near = (
+    whole = [
+        F.transform(
+            F.filter(places("w", n), lambda i: shingle("w", i, n).isin(own)),
+            lambda i: F.struct(F.lit(n).alias("length"), shingle("w", i, n).alias("own"), i.alias("at")),
+        )
+        for n, own in by_length.items()
+    ]
+    near = stored(
         docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", words("text").alias("w"))
         .withColumn("hits", F.filter(places("w"), lambda i: shingle("w", i).isin(looked_for)))
-        .where(F.size("hits") > 0)
+        .withColumn("whole", F.concat(F.array().cast("array<struct<length:int,own:bigint,at:int>>"), *whole))
+        .where((F.size("hits") > 0) | (F.size("whole") > 0)),
+        "near",
     )
     starts = F.array_distinct(
         F.flatten(
@@ -118,11 +139,20 @@ def license_matches(docs: DataFrame, notices: DataFrame, contained: float = CONT
     )
     windows = stored(windows, "windows")
     share = F.size(F.array_intersect("window", "own")) / F.size("own")
-    return (
+    in_windows = (
         windows.withColumn("band", F.explode(bands("window")))
         .join(templates, ["width", "band"])
         .withColumn("contained", share)
         .where(F.col("contained") >= contained)
+        .select("row", "doc_id", "license", "contained", "at")
+    )
+    in_a_row = (
+        near.select("row", "doc_id", F.inline("whole"))
+        .join(F.broadcast(brief), ["length", "own"])
+        .select("row", "doc_id", "license", F.lit(1.0).alias("contained"), "at")
+    )
+    return (
+        in_windows.union(in_a_row)
         .groupBy("row", "doc_id", "license")
         .agg(F.max("contained").alias("contained"), F.max_by("at", F.struct("contained", -F.col("at"))).alias("word"))
         .drop("row")

@@ -214,6 +214,18 @@ def test_licenses_are_found_and_nothing_else(spark, docs):
     assert licenses.license_matches(docs, notices).count() == 0
 
 
+def test_notices_of_few_words_are_found_whole(spark):
+    """The texts are made up."""
+    texts = [f"{prose(7, 90)}\nAll rights reserved.\n{prose(8, 50)}", "all RIGHTS reserved", "all rights are reserved", "rights reserved", None, "Released under the MIT License. All rights reserved."]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = [(k, t) for k, ts in licenses.NOTICES.items() for t in ts]
+    found = licenses.license_matches(made, spark.createDataFrame(rows, "license string, notice string")).collect()
+    name = "All-rights-reserved"
+    assert sorted((r["doc_id"], r["license"], r["word"]) for r in found) == [(0, name, 90), (1, name, 0), (5, name, 5), (5, "MIT", 0)]
+    only = spark.createDataFrame([(name, "All rights reserved."), ("none", "...")], "license string, notice string")
+    assert sorted(r["doc_id"] for r in licenses.license_matches(made, only).collect()) == [0, 1, 5]
+
+
 def test_vector_duplicates_and_matches_by_brute_force(spark):
     rng = np.random.default_rng(2)
     x = rng.standard_normal((400, 16))

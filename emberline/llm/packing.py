@@ -8,7 +8,6 @@ whatever the corpus) and then laid over the rows by their rank within a length.
 
 from __future__ import annotations
 
-import base64
 import os
 from collections.abc import Iterator
 
@@ -18,15 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.llm.rows import stored, with_running_start
+from emberline.llm.tokens import load_encoder
 
 CAPACITY = 1024
 END_OF_DOCUMENT = 2
-VOCABULARY = "byte_bpe_50k.tiktoken"
-
-#: How a byte-level BPE vocabulary splits text before merging.
-SPLIT_PATTERN = (
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-)
+VOCABULARY = "byte_bpe_50k.json"
 
 PIECES = "row long, doc_id {}, piece int, start long, length int, tokens binary"
 
@@ -42,7 +37,7 @@ def tokenized_pieces(
     A longer document becomes pieces of ``capacity`` tokens, its first piece taking
     the remainder. NULL text counts as empty and yields the end id alone. Repeated
     rows are packed as often as they occur; other columns are ignored.
-    ``vocabulary`` is a rank file that every executor can open.
+    ``vocabulary`` is a tokenizer file that every executor can open.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,18 +79,6 @@ def tokenized_pieces(
     return plain.mapInArrow(cut, PIECES.format(docs.schema["doc_id"].dataType.simpleString()))
 
 
-def load_encoder(vocabulary: str):
-    """Text to token ids by a byte-level BPE rank file; special-token strings in a
-    text are ordinary text."""
-    import tiktoken
-
-    with open(vocabulary, "rb") as file:
-        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
-    return tiktoken.Encoding(
-        os.path.basename(vocabulary), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-    ).encode_ordinary
-
-
 def plan_bins(counts: np.ndarray) -> list[tuple[list[int], int]]:
     """Pack a histogram of lengths into bins of capacity ``len(counts) - 1``.
 

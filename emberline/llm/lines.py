@@ -10,8 +10,9 @@ from emberline.llm.rows import content_key, stored
 MAX_EDITS = 2
 #: Shorter lines are compared exactly: two edits would turn one into any other.
 MIN_CHARS = 24
-#: Lines in a segment above which its lines are compared where they meet, not as pairs.
-CROWDED = 50
+#: Lines in a segment above which its lines are compared where they meet, not as pairs: what
+#: is written as pairs stays a small multiple of the lines.
+CROWDED = 5
 #: Lines of a crowded segment that one task compares with those that search in it.
 LINES_PER_CELL = 5_000
 LETTER_GROUPS = 32
@@ -64,38 +65,40 @@ def letter_counts(line: str) -> Column:
     )
 
 
-def crowded_matches(lines: DataFrame, crowded: DataFrame, edits: int) -> DataFrame:
-    """Pairs of lines within ``edits`` that share a crowded segment.
+def later_in_crowded(lines: DataFrame, crowded: DataFrame, edits: int) -> DataFrame:
+    """``line_no`` of the lines that share a crowded segment with an earlier one within ``edits``.
 
-    Boilerplate with other words filled in shares long segments, but few such lines are
-    close. So only matches leave the join: letter counts, of which an edit moves two at
-    most, refute nearly all others before the edit distance is computed, and a pair is
-    compared in the first segment that it shares. Segments are dealt into cells.
+    Boilerplate with other words filled in shares long segments, and so do many copies that
+    differ by a character. Neither is written out as pairs: a line leaves a join at most once
+    for each segment, as soon as one earlier line is found. Letter counts, of which an edit
+    moves two at most, refute nearly all others before the edit distance is computed.
+    Segments are dealt into cells.
     """
     keys, found = segments("line", edits), F.array_distinct(probes("line", edits))
     index = lines.select("line_no", F.explode(keys).alias("segment")).join(crowded, "segment")
-    search = lines.select(F.col("line_no").alias("other"), F.explode(found).alias("segment")).join(crowded, "segment")
+    search = lines.select("line_no", F.explode(found).alias("segment")).join(crowded, "segment")
     index = stored(index.withColumn("cell", F.pmod(F.xxhash64("line_no"), "cells")).drop("cells"), "crowded")
-    search = stored(search.withColumn("cell", F.explode(F.sequence(F.lit(0), F.col("cells") - 1))).drop("cells"), "crowded")
-    members = index.select("line_no").union(search.select("other")).distinct()
+    search = stored(search.withColumn("cell", F.explode(F.sequence(F.lit(0), F.col("cells") - 1))).drop("cells"), "search")
+    members = index.select("line_no").union(search.select("line_no")).distinct()
     texts = stored(
-        lines.join(members, "line_no", "left_semi").select("line_no", "line", letter_counts("line").alias("letters"), keys.alias("keys"), found.alias("found")),
+        lines.join(members, "line_no", "left_semi").select("line_no", "first", "line", letter_counts("line").alias("letters")),
         "texts",
     )
-    here = index.join(texts.drop("found"), "line_no")
-    there = search.join(texts.select(F.col("line_no").alias("other"), F.col("line").alias("_line"), F.col("letters").alias("_letters"), "found"), "other")
+    own = {name: f"_{name}" for name in ("line_no", "first", "line", "letters")}
     moved = sum((F.abs(F.col("letters")[group] - F.col("_letters")[group]) for group in range(LETTER_GROUPS)), F.lit(0))
-    once = (F.col("line_no") < F.col("other")) | (F.length("line") < F.length("_line"))
-    close = F.when(
-        once & (moved <= 2 * edits),
-        F.when(F.array_intersect("keys", "found")[0] == F.col("segment"), F.levenshtein("line", "_line", edits) >= 0),
-    )
-    return (
-        here.hint("merge")
-        .join(there, ["segment", "cell"])
-        .where(close)
-        .select(F.least("line_no", "other").alias("low"), F.greatest("line_no", "other").alias("high"))
-    )
+    earlier = F.col("_first") < F.col("first")
+    longer = F.length("line") < F.length("_line")
+
+    def later(rows: DataFrame, others: DataFrame, candidate: Column) -> DataFrame:
+        """The ``rows`` that have an earlier similar line among the ``others``."""
+        close = F.when(candidate & (moved <= 2 * edits), F.levenshtein("line", "_line", edits) >= 0)
+        here, there = rows.join(texts, "line_no"), others.join(texts, "line_no").withColumnsRenamed(own)
+        there = there.withColumnsRenamed({"segment": "_segment", "cell": "_cell"})
+        same = (F.col("segment") == F.col("_segment")) & (F.col("cell") == F.col("_cell"))
+        return here.hint("merge").join(there, same & close, "left_semi").select("line_no")
+
+    # a line finds those as long as it or shorter; an earlier one that is longer finds it
+    return later(search, index, earlier).union(later(index, search, earlier & longer))
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
@@ -108,11 +111,11 @@ def text_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def similar_lines(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Pairs (``low``, ``high``) of ``line_no`` whose lines differ by at most ``edits``.
+def later_lines(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+    """``line_no`` of the lines that differ from an earlier one by at most ``edits``.
 
-    ``lines`` is a stored table of different lines with their ``line_no``. Lines are
-    found by common segments and then compared in a band around the diagonal.
+    ``lines`` is a stored table of different lines with their ``line_no`` and ``first`` place.
+    Lines are found by common segments and then compared in a band around the diagonal.
     """
     long = lines.where(F.length("line") >= min_chars)
     chars = F.length("line")
@@ -136,13 +139,13 @@ def similar_lines(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN
     )
     numbers = stored(pairs.select(F.explode(F.array("low", "high")).alias("line_no")).distinct(), "numbers")
     few = F.broadcast(numbers) if numbers.count() <= BROADCAST_ROWS else numbers
-    texts = stored(lines.select("line_no", "line").join(few, "line_no"), "texts")
+    texts = stored(lines.select("line_no", "first", "line").join(few, "line_no"), "texts")
     return (
-        pairs.join(texts.toDF("low", "_low"), "low")
-        .join(texts.toDF("high", "_high"), "high")
+        pairs.join(texts.toDF("low", "_first", "_low"), "low")
+        .join(texts.toDF("high", "first", "_high"), "high")
         .where(F.levenshtein("_low", "_high", edits) >= 0)
-        .select("low", "high")
-        .union(crowded_matches(long, crowded, edits))
+        .select(F.when(F.col("_first") < F.col("first"), F.col("high")).otherwise(F.col("low")).alias("line_no"))
+        .union(later_in_crowded(long, crowded, edits))
         .distinct()
     )
 
@@ -163,15 +166,7 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN
         .withColumn("line_no", F.monotonically_increasing_id()),
         "lines",
     )
-    order = different.select("line_no", "first")
-    later = (
-        similar_lines(different, edits, min_chars)
-        .join(order.toDF("low", "_low"), "low")
-        .join(order.toDF("high", "_high"), "high")
-        .select(F.when(F.col("_low") < F.col("_high"), F.col("high")).otherwise(F.col("low")).alias("line_no"))
-        .distinct()
-        .withColumn("later", F.lit(True))
-    )
+    later = later_lines(different, edits, min_chars).withColumn("later", F.lit(True))
     known = (
         different.drop("line")
         .join(later, "line_no", "left")

@@ -81,6 +81,20 @@ def test_packing_keeps_every_token_once(docs, none):
     assert packing.pack_documents(none, vocabulary).count() == 0
 
 
+def test_packed_ids_are_those_of_the_tokenizer(spark):
+    """Made-up texts that encoders differ on: a special string, a million spaces, control characters."""
+    import tokenizers
+
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
+    texts = ["a<|endoftext|>b", " " * 1_000_000, "👩‍🚀 é\x00\x1f\u2028", "don't  stop\n\n"]
+    pieces = packing.tokenized_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), vocabulary)
+    got: dict = {}
+    for r in sorted(pieces.collect(), key=lambda r: (r["doc_id"], r["piece"])):
+        got.setdefault(r["doc_id"], []).extend(np.frombuffer(r["tokens"], "<u4").tolist())
+    exact = tokenizers.Tokenizer.from_file(vocabulary)
+    assert got == {i: [*exact.encode(t, add_special_tokens=False).ids, 2] for i, t in enumerate(texts)}
+
+
 def test_two_fit_better_than_one():
     counts = np.zeros(11, dtype=int)
     counts[[6, 3, 2]] = 1, 1, 2
@@ -168,6 +182,17 @@ def distance(a: str, b: str) -> int:
     return row[-1]
 
 
+def check_later_lines(spark, rows):
+    """Every pair within two edits must show in one of two opposite orders of the lines."""
+    close = [(i, j) for i, j in itertools.combinations(range(len(rows)), 2) if distance(rows[i], rows[j]) <= lines.MAX_EDITS]
+    for sign in (1, -1):
+        places = random.Random(5).sample(range(len(rows)), len(rows))
+        first = [sign * p for p in places]
+        table = stored(spark.createDataFrame(list(zip(range(len(rows)), first, rows)), "line_no long, first long, line string"), "lines")
+        want = {i if first[i] > first[j] else j for i, j in close}
+        assert {r.line_no for r in lines.later_lines(table).collect()} == want
+
+
 def test_similar_lines_match_brute_force(spark):
     draw, rows = random.Random(4), set()
     for _ in range(25):
@@ -179,9 +204,7 @@ def test_similar_lines_match_brute_force(spark):
                 letters[at : at + draw.choice([0, 1])] = draw.choice(["", "a", "é"])
             rows.add("".join(letters))
     rows = [r for r in sorted(rows) if len(r) >= lines.MIN_CHARS]
-    table = stored(spark.createDataFrame(list(enumerate(rows)), "line_no long, line string"), "lines")
-    want = {(i, j) for i, j in itertools.combinations(range(len(rows)), 2) if distance(rows[i], rows[j]) <= 2}
-    assert {tuple(r) for r in lines.similar_lines(table).collect()} == want
+    check_later_lines(spark, rows)
 
 
 @pytest.mark.parametrize("per_cell", [lines.LINES_PER_CELL, 7])
@@ -192,9 +215,7 @@ def test_crowded_segments_match_brute_force(spark, monkeypatch, per_cell):
     rows = {f"{base} {draw.choice(WORDS[:12])} {draw.randrange(40)} {prose(71, 3)}" for _ in range(150)}
     rows = sorted(rows | {f"{base} é{draw.choice(WORDS[:5])}, {prose(71, 3)}" for _ in range(20)})
     assert len(rows) > 2 * lines.CROWDED
-    table = stored(spark.createDataFrame(list(enumerate(rows)), "line_no long, line string"), "lines")
-    want = {(i, j) for i, j in itertools.combinations(range(len(rows)), 2) if distance(rows[i], rows[j]) <= lines.MAX_EDITS}
-    assert {tuple(r) for r in lines.similar_lines(table).collect()} == want
+    check_later_lines(spark, rows)
 
 
 def test_shared_lines_stay_once(docs, none):

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.llm.rows import stored
-from emberline.session import path_exists, shared_root
+from emberline.session import new_work_dir, path_exists
 
 TOKENIZER = "byte_bpe_50k.json"
 MAX_TOKENS = 1024
@@ -147,9 +147,13 @@ def token_counts(docs: DataFrame, tokenizer: str, cache: str, max_tokens: int =
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Token counts of every document of the folder; the cache is kept in the shared folder."""
+    """Token counts of every document of the folder.
+
+    This run keeps a cache of its own, so it encodes every different text once. A job that
+    counts one crawl after the other passes ``token_counts`` a folder that lasts.
+    """
     return token_counts(
         spark.read.parquet(f"{folder}/documents.parquet"),
         os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER),
-        f"{shared_root(spark)}/token-counts",
+        new_work_dir(spark, "token-counts"),
     )

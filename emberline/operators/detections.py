@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from emberline import config, schemas
 from emberline.functions.columns import finite_or_null, is_number_outside
+from emberline.functions.sums import order_free_sums
 
 
 def outside_box(box: tuple[float, float, float, float] = config.LANDING_BOX):
@@ -65,11 +66,15 @@ def qualified_detections(enriched: DataFrame, trusted=config.TRUSTED_CONFIDENCE)
 
 
 def county_day_fires(qualified: DataFrame) -> DataFrame:
-    """Per (geoid, date): number of distinct qualified detections, mean brightness, mean power."""
-    return qualified.groupBy("geoid", "date").agg(
-        F.count(F.lit(1)).alias("num_fires"),
-        F.avg("bright_ti4").alias("avg_bright"),
-        F.avg("frp").alias("avg_frp"),
+    """Per (geoid, date): number of distinct qualified detections, mean brightness, mean power.
+    The means don't depend on the order of the rows."""
+    sums = order_free_sums(qualified, ["geoid", "date"], ["bright_ti4", "frp"])
+    return sums.select(
+        "geoid",
+        "date",
+        F.col("n").alias("num_fires"),
+        (F.col("bright_ti4") / F.col("n")).alias("avg_bright"),
+        (F.col("frp") / F.col("n")).alias("avg_frp"),
     )
 
 

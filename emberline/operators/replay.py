@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline import config, schemas
+from emberline.functions.sums import order_free_sums
 from emberline.operators import detections as D
 from emberline.operators import risk as R
 
@@ -59,11 +60,7 @@ def first_seen_detections(enriched: DataFrame, trusted=config.TRUSTED_CONFIDENCE
 def fire_versions(keys: DataFrame) -> DataFrame:
     """Per county-day, its fire summary as of each run day that changed it, and the
     run day of the next change (NULL for the last)."""
-    per_run = keys.groupBy("geoid", "date", "first_run").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("bright_ti4").alias("sb"),
-        F.sum("frp").alias("sf"),
-    )
+    per_run = order_free_sums(keys, ["geoid", "date", "first_run"], ["bright_ti4", "frp"])
     w = Window.partitionBy("geoid", "date").orderBy("first_run")
     running = Window.partitionBy("geoid", "date").orderBy("first_run").rowsBetween(Window.unboundedPreceding, 0)
     n = F.sum("n").over(running)
@@ -73,8 +70,8 @@ def fire_versions(keys: DataFrame) -> DataFrame:
         F.col("first_run").alias("since"),
         F.lead("first_run").over(w).alias("until"),
         n.alias("num_fires"),
-        (F.sum("sb").over(running) / n).alias("avg_bright"),
-        (F.sum("sf").over(running) / n).alias("avg_frp"),
+        (F.sum("bright_ti4").over(running) / n).alias("avg_bright"),
+        (F.sum("frp").over(running) / n).alias("avg_frp"),
     )
 
 

@@ -29,8 +29,8 @@ class JobRun:
         apply_job_settings(spark)
         return cls(spark, tables, new_work_dir(spark, name))
 
-    def index(self) -> S.CountyIndex:
-        return S.county_index(T.read_boundaries(self.spark, self.tables), shared_root(self.spark))
+    def index(self, release: str = "boundaries") -> S.CountyIndex:
+        return S.county_index(T.read_boundaries(self.spark, self.tables, release), shared_root(self.spark))
 
 
 def enriched_detections(run: JobRun, landed: DataFrame | None = None, index: S.CountyIndex | None = None) -> DataFrame:

@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from emberline import config, schemas
 from emberline.functions.columns import resolve_run_date
 from emberline.operators import boundaries as B
+from emberline.operators import coverage as CV
 from emberline.operators import detections as D
+from emberline.operators import incidents as FI
 from emberline.operators import ingest as I
+from emberline.operators import releases as RD
 from emberline.operators import reports as RP
 from emberline.operators import spatial as S
 from emberline.plans.common import JobRun, enriched_detections, fires, qualified
@@ -108,6 +111,18 @@ def detection_ingest_status(spark: SparkSession, tables: str) -> DataFrame:
     return I.detection_ingest_status(T.read_landed_objects(spark, tables), T.read_detections(spark, tables))
 
 
+def landed_feed_status(spark: SparkSession, tables: str) -> DataFrame:
+    """Land every run day, then report which feeds the landing folder holds."""
+    run = JobRun.start(spark, tables, "landed-status")
+    detections = T.read_detections(spark, tables)
+    land_detections(detections, f"{run.work}/landing", "all")
+    return CV.landed_feed_status(FS.read_landed_detections(spark, f"{run.work}/landing"), detections)
+
+
+def feed_coverage_by_county(spark: SparkSession, tables: str) -> DataFrame:
+    return CV.feed_coverage_by_county(enriched_detections(JobRun.start(spark, tables, "feed-coverage")))
+
+
 def feed_daily_volume(spark: SparkSession, tables: str) -> DataFrame:
     return D.feed_daily_volume(T.read_detections(spark, tables))
 
@@ -144,15 +159,25 @@ def backfill_boundaries(
 
 
 def boundary_change_backfill(spark: SparkSession, tables: str) -> DataFrame:
-    """Enrich all landed days, then backfill every stored day with the boundary release."""
+    """Enrich all landed days with the earlier boundary release, as they were stored until the
+    new one came out, then backfill every stored day with the new release."""
     run = JobRun.start(spark, tables, "boundary-backfill")
     land_detections(T.read_detections(spark, tables), f"{run.work}/landing", "all")
-    enrich_run_days(spark, f"{run.work}/landing", run.index(), f"{run.work}/enriched", "all", run.work)
+    earlier = run.index("boundaries_earlier")
+    enrich_run_days(spark, f"{run.work}/landing", earlier, f"{run.work}/enriched", "all", run.work)
     boundaries = T.read_boundaries(spark, tables)
     backfill_boundaries(spark, f"{run.work}/landing", boundaries, f"{run.work}/enriched", f"{run.work}/backfill")
     return FS.read_enriched_detections(spark, f"{run.work}/enriched")
 
 
+def boundary_release_diff(spark: SparkSession, tables: str) -> DataFrame:
+    """Which counties the new boundary release takes detections from, and which get them.
+    Reads landed detections only; stored enriched days stay as they are."""
+    run = JobRun.start(spark, tables, "release-diff")
+    landed = T.clean_detections(D.landed_detections(T.read_detections(spark, tables)))
+    return RD.boundary_release_diff(landed, run.index("boundaries_earlier"), run.index(), run.work)
+
+
 # Fire summaries --------------------------------------------------------------
 
 
@@ -164,6 +189,11 @@ def county_day_fires(spark: SparkSession, tables: str) -> DataFrame:
     return fires(JobRun.start(spark, tables, "county-day-fires"))
 
 
+def fire_incidents(spark: SparkSession, tables: str) -> DataFrame:
+    run = JobRun.start(spark, tables, "fire-incidents")
+    return FI.fire_incidents(qualified(run), f"{run.work}/incidents")
+
+
 def county_fire_season_summary(spark: SparkSession, tables: str) -> DataFrame:
     return RP.county_fire_season_summary(qualified(JobRun.start(spark, tables, "fire-season")))
 

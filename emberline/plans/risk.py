@@ -3,18 +3,26 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline import schemas
 from emberline.operators import counties as C
+from emberline.operators import prediction as P
 from emberline.operators import reports as RP
 from emberline.operators import risk as R
+from emberline.operators import risk_checks as RC
 from emberline.operators import weather as W
-from emberline.plans.common import JobRun, combined, fires, loadable_weather, publish
+from emberline.operators.replay import as_of_replay, first_seen_detections
+from emberline.plans.common import JobRun, combined, enriched_detections, fires, loadable_weather, publish
+from emberline.session import materialize
 from emberline.sources import tables as T
 
+log = logging.getLogger(__name__)
+
 
 def refresh(run: JobRun, weather_rows: DataFrame | None = None, enriched: DataFrame | None = None, snapshot: str | None = None) -> DataFrame:
     """Recompute the whole report over all history and replace the published snapshot."""
@@ -129,8 +137,54 @@ def risk_end_to_end(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def risk_as_of_replay(spark: SparkSession, tables: str) -> DataFrame:
-    from emberline.operators.replay import as_of_replay
-    from emberline.plans.common import enriched_detections
-
     run = JobRun.start(spark, tables, "risk-replay")
     return as_of_replay(loadable_weather(run), enriched_detections(run))
+
+
+# Checks of the score and prediction -------------------------------------------
+
+
+def latest_run_day(spark: SparkSession, tables: str) -> dt.date | None:
+    """The last run day that any detection has."""
+    return T.read_detections(spark, tables).agg(F.max("run_date").alias("d")).first()["d"]
+
+
+def risk_score_drift(
+    spark: SparkSession, tables: str, earlier: dt.date | None = None, later: dt.date | None = None
+) -> DataFrame:
+    """How scores moved between the refreshes of two days; by default that of the day on which
+    weather landed last and the one 180 days before."""
+    run = JobRun.start(spark, tables, "risk-drift")
+    weather = loadable_weather(run)
+    later = later or weather.agg(F.to_date(F.max("landed_at")).alias("d")).first()["d"] or dt.date.today()
+    earlier = earlier or later - dt.timedelta(days=180)
+    seen = materialize(first_seen_detections(enriched_detections(run)), f"{run.work}/detections")
+    before, after = (
+        materialize(RC.known_by(day, weather, seen), f"{run.work}/{name}")
+        for day, name in ((earlier, "earlier"), (later, "later"))
+    )
+    return RC.risk_score_drift(before, after)
+
+
+def risk_score_hit_rate(spark: SparkSession, tables: str) -> DataFrame:
+    run = JobRun.start(spark, tables, "risk-hit-rate")
+    enriched = materialize(enriched_detections(run), f"{run.work}/enriched")
+    replayed = as_of_replay(loadable_weather(run), enriched)
+    return RC.risk_score_hit_rate(replayed, fires(run, enriched), latest_run_day(spark, tables))
+
+
+def next_day_fire_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Learn the chance of fire on the next day, store the model under ``model`` and its held-out
+    log loss under ``quality`` of the run's work folder, and score every row with the stored model."""
+    run = JobRun.start(spark, tables, "next-day-fires")
+    summary = materialize(fires(run), f"{run.work}/fires")
+    joined = R.weather_fire_join(W.weather_distinct(loadable_weather(run)), summary)
+    rows = materialize(P.next_day_rows(joined, summary, latest_run_day(spark, tables)), f"{run.work}/rows")
+    model = P.learn(rows)
+    if model is not None:
+        model.write().overwrite().save(f"{run.work}/model")
+        model = PipelineModel.load(f"{run.work}/model")
+    scored = P.predicted(rows, model)
+    quality = materialize(P.model_quality(scored), f"{run.work}/quality").first()
+    log.info("held-out log loss %s over %d rows; base rate %s", quality["log_loss"], quality["rows"], quality["base_log_loss"])
+    return scored.select("geoid", "date", "held_out", "burned", "probability")

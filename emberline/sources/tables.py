@@ -57,8 +57,9 @@ def read_gazetteer(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "gazetteer")
 
 
-def read_boundaries(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "boundaries").select(
+def read_boundaries(spark: SparkSession, root: str, release: str = "boundaries") -> DataFrame:
+    """County boundary features; ``release`` names the table, such as ``boundaries_earlier``."""
+    return read_table(spark, root, release).select(
         F.col("feature_no").cast("bigint"), "properties", "geometry"
     )
 

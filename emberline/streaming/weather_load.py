@@ -2,7 +2,8 @@
 
 The landing folder receives one folder per arrival event holding the landed
 object under its own name, ``<arrival>/<object name>``, so an object
-delivered twice arrives twice. Spark's file source lists new files on each
+delivered twice arrives twice. An arrival folder named for its time in microseconds
+gives the arrival time; otherwise it is when the file was written. Spark's file source lists new files on each
 trigger, oldest first; names with a part starting with ``.`` or ``_`` and
 names not ending in ``.csv`` never load. The Parquet file sink appends each
 micro-batch exactly once (its commit log and the checkpoint survive
@@ -12,6 +13,8 @@ are appended whatever their date.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +29,7 @@ LATE_FILE_AGE = "36500d"
 
 
 def arrivals_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed weather rows as a stream: ``object_name``, ``landed_at`` (the file's
+    """Landed weather rows as a stream: ``object_name``, ``landed_at`` (its
     arrival time) and the twelve file columns, geoid as text."""
     reader = (
         spark.readStream.schema(schemas.WEATHER_FILE_SCHEMA)
@@ -37,22 +40,17 @@ def arrivals_stream(spark: SparkSession, landing: str, max_files_per_trigger: in
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    base = landing.rstrip("/").split("://", 1)[-1]
+    folder = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", landing.rstrip("/"))
+    inside = r"^.*?" + re.escape(folder)
     rows = reader.csv(landing)
-    relative = F.regexp_extract(file_path(), r"^.*?" + _escape(base) + r"/[^/]+/(.*)$", 1)
+    named = F.regexp_extract(file_path(), inside + r"/(\d+)[^/]*/", 1).try_cast("long")
     return rows.select(
-        relative.alias("object_name"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.regexp_extract(file_path(), inside + r"/[^/]+/(.*)$", 1).alias("object_name"),
+        F.coalesce(F.timestamp_micros(named), F.col("_metadata.file_modification_time")).alias("landed_at"),
         *schemas.WEATHER_FILE_NAMES,
     )
 
 
-def _escape(text: str) -> str:
-    import re
-
-    return re.escape(text)
-
-
 def loadable_rows(arrivals: DataFrame) -> DataFrame:
     """Rows of data objects, geoid padded; every other value as landed."""
     return (

@@ -1,13 +1,14 @@
-"""Checks of the published risk score: how it moved between two refreshes, and whether it
-foresaw fires."""
+"""Checks of the published risk score: how it moved between two refreshes, whether it foresaw
+fires, and what it would say about fires that it misses for lack of weather."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberline import schemas
 from emberline.operators import detections as D
 from emberline.operators import risk as R
 from emberline.operators import weather as W
@@ -68,3 +69,46 @@ def risk_score_hit_rate(replayed: DataFrame, fires: DataFrame, last_run_day: dt.
         .agg(F.count(F.lit(1)).alias("county_days"), F.count("burned").alias("burned_next_day"))
         .withColumn("hit_rate", F.col("burned_next_day") / F.col("county_days"))
     )
+
+
+def daily_measures(distinct_weather: DataFrame) -> DataFrame:
+    """Each weather measure per county and day: the mean of the values that its forecasts give."""
+    # a county-day has a handful of forecasts; in order of size their sum is always the same
+    def mean(c: str) -> Column:
+        values = F.sort_array(F.collect_list(c))
+        return F.when(F.size(values) > 0, F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v) / F.size(values)).alias(c)
+
+    return distinct_weather.where("geoid is not null and date is not null").groupBy("geoid", "date").agg(*map(mean, schemas.WEATHER_MEASURES))
+
+
+def with_estimated_weather(fire_days: DataFrame, distinct_weather: DataFrame) -> DataFrame:
+    """Add the six weather measures to county-days that have none (geoid, date, ...).
+
+    Each measure lies on the straight line between the county's nearest earlier and nearest
+    later day that has a value, however far away; with only one of them it is that value, with
+    neither NULL. A window holds the days of one county, so it grows with the calendar alone.
+    """
+    days = daily_measures(distinct_weather).unionByName(
+        fire_days.where("geoid is not null").select("geoid", "date").withColumn("wanted", F.lit(True)), allowMissingColumns=True
+    )
+    by_day = Window.partitionBy("geoid").orderBy("date")
+    until, since = by_day.rowsBetween(Window.unboundedPreceding, 0), by_day.rowsBetween(0, Window.unboundedFollowing)
+
+    def estimate(c: str) -> Column:
+        known = F.when(F.col(c).isNotNull(), F.struct("date", F.col(c).alias("value")))
+        before, after = F.last(known, ignorenulls=True).over(until), F.first(known, ignorenulls=True).over(since)
+        share = F.datediff("date", before["date"]) / F.datediff(after["date"], before["date"])
+        between = before["value"] + (after["value"] - before["value"]) * share
+        return F.when(before.isNull(), after["value"]).when(after.isNull(), before["value"]).when(
+            before["date"] == after["date"], before["value"]
+        ).otherwise(between).alias(c)
+
+    estimates = days.select("geoid", "date", "wanted", *map(estimate, schemas.WEATHER_MEASURES)).where("wanted").drop("wanted")
+    return fire_days.join(estimates, ["geoid", "date"], "left")
+
+
+def unmatched_fire_risk(fire_days: DataFrame, distinct_weather: DataFrame, published: DataFrame) -> DataFrame:
+    """Score fire days without a forecast by estimated weather, within the ranges of the
+    ``published`` rows, which stay as they are. Such a score may lie outside the usual limits."""
+    estimated = with_estimated_weather(fire_days, distinct_weather).select(schemas.COMBINED_NAMES)
+    return R.score(R.normalized_features(estimated, R.feature_ranges(published)))

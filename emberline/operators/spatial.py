@@ -268,7 +268,8 @@ def spread(rows: DataFrame) -> DataFrame:
 
     The county lookup is CPU-heavy per row; a scan of a few large files can
     yield fewer partitions than there are cores. Inputs already split finer
-    are left as they are, with no shuffle.
+    are left as they are, with no shuffle. For scans only: counting the partitions
+    of rows that come out of a shuffle would run that shuffle.
     """
     target = rows.sparkSession.sparkContext.defaultParallelism
     if rows.rdd.getNumPartitions() < target:
@@ -288,7 +289,7 @@ def locate(rows: DataFrame, index: CountyIndex, lon: str = "longitude", lat: str
     radius = _accept_radius(c)
     cols = rows.columns
     px, py = F.col(lon), F.col(lat)
-    keyed = spread(rows).withColumn("_cx", _cell(px, c)).withColumn("_cy", _cell(py, c))
+    keyed = rows.withColumn("_cx", _cell(px, c)).withColumn("_cy", _cell(py, c))
     joined = keyed.join(index.cells_for_join(), ["_cx", "_cy"], "left")
 
     inside = F.array_min(
@@ -511,14 +512,14 @@ def nearest_county(detections: DataFrame, index: CountyIndex, work_dir: str) ->
 
 def assign_county(detections: DataFrame, index: CountyIndex, work_dir: str) -> DataFrame:
     """Every detection row, repeats kept, plus ``county_geoid``."""
-    located = locate_all(detections, index, work_dir)
+    located = locate_all(spread(detections), index, work_dir)
     return located.select(*detections.columns, F.col("_geoid").alias("county_geoid"))
 
 
 def assignment_audit(detections: DataFrame, index: CountyIndex, work_dir: str) -> DataFrame:
     """Per run day: rows, rows without a position, rows inside a county, fallback rows
     and the farthest fallback distance."""
-    located = locate_all(detections, index, work_dir)
+    located = locate_all(spread(detections), index, work_dir)
     kind = F.col("_kind")
     return located.groupBy("run_date").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -173,6 +173,15 @@ def risk_score_hit_rate(spark: SparkSession, tables: str) -> DataFrame:
     return RC.risk_score_hit_rate(replayed, fires(run, enriched), latest_run_day(spark, tables))
 
 
+def unmatched_fire_risk(spark: SparkSession, tables: str) -> DataFrame:
+    """Scores of the fires that the published report loses for lack of weather."""
+    run = JobRun.start(spark, tables, "unmatched-risk")
+    weather = materialize(W.weather_distinct(loadable_weather(run)), f"{run.work}/weather")
+    summary = materialize(fires(run), f"{run.work}/fires")
+    published = materialize(R.weather_fire_join(weather, summary), f"{run.work}/published")
+    return RC.unmatched_fire_risk(RP.unmatched_fire_days(summary, weather), weather, published)
+
+
 def next_day_fire_model(spark: SparkSession, tables: str) -> DataFrame:
     """Learn the chance of fire on the next day, store the model under ``model`` and its held-out
     log loss under ``quality`` of the run's work folder, and score every row with the stored model."""

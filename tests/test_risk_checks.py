@@ -86,3 +86,18 @@ def test_nothing_to_learn_from_gives_even_chances(spark):
     table = prediction.next_day_rows(one_kind, spark.createDataFrame([], "geoid string, date date"), DAY + dt.timedelta(days=99))
     chances = {r.probability for r in prediction.predicted(table, prediction.learn(table)).collect()}
     assert all(0 < p < 0.01 for p in chances)
+
+
+def test_missing_weather_lies_between_its_neighbours(spark):
+    weather = joined(spark, [("01", 0, 50.0, 1), ("01", 0, 60.0, 1), ("01", 4, 75.0, 1), ("01", 5, None, 1), ("02", 3, 90.0, 2), ("02", 9, 10.0, 2)])
+    wanted = [("01", 1), ("01", 5), ("01", -2), ("02", 6), ("03", 1)]
+    days = spark.createDataFrame(
+        [(g, DAY + dt.timedelta(days=d), 3, 300.5, 9.0) for g, d in wanted], "geoid string, date date, num_fires long, avg_bright double, avg_frp double"
+    )
+    got = {(r.geoid, (r.date - DAY).days): r for r in risk_checks.unmatched_fire_risk(days, weather, weather).collect()}
+    temperatures = {k: r.temp_max_f for k, r in got.items()}
+    # a day that has a forecast without this measure takes it from its neighbours too
+    assert temperatures == {("01", 1): 60.0, ("01", 5): 75.0, ("01", -2): 55.0, ("02", 6): 50.0, ("03", 1): None}
+    assert got["03", 1].risk_index is None
+    # within the published ranges: temperature (60 - 10) / 80, fires (3 - 1) / 1, brightness 0.5, power (9 - 1) / 1
+    assert got["01", 1].risk_index == round(0.2 * 50 / 80 + 0.1 * 2 + 0.05 * 8 + 0.05 * 0.5, 4)

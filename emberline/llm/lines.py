@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.llm.rows import content_key, stored
+from emberline.llm.rows import content_key, set_aside, stored
 
 MAX_EDITS = 2
 #: Shorter lines are compared exactly: two edits would turn one into any other.
@@ -196,6 +196,8 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     said stands elsewhere. NULL and empty texts stay as they are. Rows with the same id
     and text lose the same lines.
     """
+    length = docs.schema["n_chars"].dataType
+    docs, columns = set_aside(docs, "doc_id", "text", "n_chars")
     keyed = keyed_documents(docs)
     found = repeated_lines(keyed.select("doc", "text_key", "text"))
     lines = F.filter(F.split("text", "\n"), lambda line, place: ~F.array_contains("repeated", place))
@@ -203,8 +205,8 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
         keyed.join(found, ["doc", "text_key"], "left")
         .withColumn("text", F.when(F.col("repeated").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n")))
         .where(F.col("repeated").isNull() | (F.trim(F.translate("text", "\n", "")) != ""))
-        .withColumn("n_chars", F.when(F.col("repeated").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
-        .select(*docs.columns)
+        .withColumn("n_chars", F.when(F.col("repeated").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(length))
+        .select(*columns)
     )
 
 

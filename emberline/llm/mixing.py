@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberline.llm.rows import stored, with_running_start
+from emberline.llm.rows import set_aside, stored, with_running_start
 
 BLOCK_WORDS = 128
 SHARD_BLOCKS = 4096
@@ -174,8 +174,10 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     the words it takes then, in order; other columns stay, ``n_chars`` follows the text.
 
     A document whose words are all taken keeps its text as it is. One that the mix
-    does not reach gives no row.
+    does not reach gives no row, nor does one without words.
     """
+    length = docs.schema["n_chars"].dataType
+    docs, columns = set_aside(docs, "doc_id", "text", "source", "n_chars")
     kept = stored(
         docs.withColumn("row", F.monotonically_increasing_id()).withColumn(
             "size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
@@ -210,8 +212,8 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
         kept.join(takes, "row")
         .withColumn("_all", F.when(~whole, words))
         .withColumn("text", F.when(whole, F.col("text")).otherwise(chosen))
-        .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-        .select(*docs.columns)
+        .withColumn("n_chars", F.length("text").cast(length))
+        .select(*columns)
     )
 
 

@@ -10,15 +10,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.llm.rows import stored
 from emberline.llm.text import text_slabs, word_slabs
 
-#: Labelled rows, and rows without a label, that the classifiers are fitted on, at most.
+#: Labelled rows that the classifiers are fitted on, at most. Unlabelled ones all teach.
 TRAINING_ROWS = 8_000
-UNLABELLED_ROWS = 8_000
 ROUNDS = 4
 #: Pseudo-labels come from rows that a view is this sure of.
 CONFIDENT = 0.95
 KEEP_FROM = 0.5
+METADATA = ("lang", "source", "n_chars")
 METADATA_SLOTS = 64
 
 #: Kinds of bytes whose shares describe a text: name and members.
@@ -36,7 +37,7 @@ KINDS = {
 }
 
 
-def content_view(text: pa.Array) -> np.ndarray:
+def text_shape(text: pa.Array) -> np.ndarray:
     """What the text itself shows: shares of kinds of bytes, how varied its words are,
     how long words and text are. One row per text; NULL counts as empty."""
     kind = np.zeros(256, dtype=np.int64)
@@ -62,7 +63,12 @@ def content_view(text: pa.Array) -> np.ndarray:
         out[rows, -4] = np.log1p(varied) - 0.8 * np.log1p(counts)
         out[rows, -3] = out[rows, -1] - np.log1p(counts)
         out[rows, -2] = np.log1p(counts)
-    return np.concatenate([out, out**2], axis=1)
+    return out
+
+
+def views_of(shape: np.ndarray, *metadata: pa.Array) -> list[np.ndarray]:
+    """What each of the two classifiers sees of the same rows."""
+    return [np.concatenate([shape, shape**2], axis=1), metadata_view(*metadata)]
 
 
 def metadata_view(lang: pa.Array, source: pa.Array, n_chars: pa.Array) -> np.ndarray:
@@ -80,19 +86,23 @@ def metadata_view(lang: pa.Array, source: pa.Array, n_chars: pa.Array) -> np.nda
 class Linear:
     """Logistic regression on standardised features, by Newton's method."""
 
-    def __init__(self, x: np.ndarray, y: np.ndarray, weight: np.ndarray | None = None, ridge: float = 1.0) -> None:
+    def __init__(self, x: np.ndarray, y: np.ndarray) -> None:
         self.mean, self.scale = x.mean(axis=0), x.std(axis=0) + 1e-6
-        z = self.standard(x)
-        weight = np.ones(len(y)) if weight is None else weight
-        self.weights = np.zeros(z.shape[1])
-        penalty = np.full(z.shape[1], ridge)
-        penalty[-1] = 1e-6
+        self.weights = np.zeros(x.shape[1] + 1)
+        self.learn(x, y)
+
+    def learn(self, x: np.ndarray, y: np.ndarray, slope: np.ndarray | float = 0.0, curve: np.ndarray | float = 0.0) -> None:
+        """Fit to the rows, and to others of which only the parabola above their loss is
+        known: its ``slope`` and ``curve`` at the present weights."""
+        z, start = self.standard(x), self.weights
+        ridge = np.append(np.ones(x.shape[1]), 1e-6)
+        curve = curve + np.zeros((len(start), len(start)))
         for _ in range(25):
-            p = 1 / (1 + np.exp(-np.clip(z @ self.weights, -30, 30)))
-            slope = z.T @ (weight * (p - y)) + penalty * self.weights
-            curve = (z * (weight * p * (1 - p))[:, None]).T @ z + np.diag(penalty)
-            step = np.linalg.solve(curve, slope)
-            self.weights -= step / max(1.0, np.abs(step).max())
+            p = chance(np.clip(z @ self.weights, -30, 30))
+            down = z.T @ (p - y) + ridge * self.weights + slope + curve @ (self.weights - start)
+            bend = (z * (p * (1 - p))[:, None]).T @ z + np.diag(ridge) + curve
+            step = np.linalg.solve(bend, down)
+            self.weights = self.weights - step / max(1.0, np.abs(step).max())
 
     def standard(self, x: np.ndarray) -> np.ndarray:
         return np.concatenate([np.clip((x - self.mean) / self.scale, -8, 8), np.ones((len(x), 1))], axis=1)
@@ -105,31 +115,70 @@ def chance(logit: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-logit))
 
 
-def co_train(views: list[np.ndarray], label: np.ndarray) -> tuple[list[Linear], Linear]:
+def split_apart(label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows to learn from, and a fifth of either label to weigh the classifiers by.
+    The only row with a label is in both."""
+    taught, apart = [], []
+    for value in (0, 1):
+        rows = np.random.default_rng(1).permutation(np.flatnonzero(label == value))
+        apart.append(rows[::5])
+        taught.append(np.delete(rows, np.s_[::5]) if len(rows) > 1 else rows)
+    return np.concatenate(taught), np.concatenate(apart)
+
+
+def lessons(rows: DataFrame, models: list[Linear], trusted: list[tuple[bool, bool]]) -> list[tuple[float, np.ndarray, np.ndarray]]:
+    """What each view learns from the rows that the other is sure about: their number, and
+    slope and curve of the parabola above their loss.
+
+    ``trusted`` says of each view whether its verdicts "bad" and "good" count. Every row is
+    read where it lies; only sums travel.
+    """
+    sizes = [len(m.weights) for m in models]
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = [np.zeros(1 + n + n * n) for n in sizes]
+        for batch in batches:
+            views = views_of(np.array(batch.column("shape").to_pylist()).reshape(len(batch), -1), *map(batch.column, METADATA)) if len(batch) else None
+            for own, other in ((0, 1), (1, 0)) if views else ():
+                p = chance(models[other].logit(views[other]))
+                sure = (trusted[other][0] & (p <= 1 - CONFIDENT)) | (trusted[other][1] & (p >= CONFIDENT))
+                z = models[own].standard(views[own][sure])
+                error = chance(np.clip(z @ models[own].weights, -30, 30)) - (p[sure] > 0.5)
+                total[own] += np.concatenate([[sure.sum()], z.T @ error, (z.T @ z).ravel() / 4])
+        values = np.concatenate(total)
+        some = np.flatnonzero(values)
+        yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array(values[some])], names=["place", "value"])
+
+    # decimals, so that the order in which tasks end changes nothing
+    summed = rows.mapInArrow(sums, "place int, value double").groupBy("place").agg(F.sum(F.col("value").cast("decimal(28,8)")).cast("double").alias("value"))
+    found = summed.toPandas()
+    values = np.zeros(sum(1 + n + n * n for n in sizes))
+    values[found["place"]] = found["value"]
+    parts = np.split(values, [1 + sizes[0] + sizes[0] ** 2])
+    return [(v[0], v[1 : n + 1], v[n + 1 :].reshape(n, n)) for v, n in zip(parts, sizes)]
+
+
+def co_train(views: list[np.ndarray], label: np.ndarray, unlabelled: DataFrame) -> tuple[list[Linear], Linear]:
     """Fit one classifier per view and one that combines them.
 
-    ``label`` is 1, 0 or NaN. In each round, a view learns from the labels and from what
-    the other view was sure about; a view is asked only for what it has shown to get
-    right on the labelled rows. A fifth of those is kept apart to weigh the views.
+    In each round, a view learns from the labels and from what the other view is sure
+    about among all unlabelled rows; a view is asked only for what it has shown to get
+    right on labelled rows kept apart. However many they are, unlabelled rows weigh at
+    most half as much as the labelled ones.
     """
-    known = np.random.default_rng(1).permutation(np.flatnonzero(~np.isnan(label)))
-    apart = known[::5] if len(known) >= 50 else known
-    taught = np.setdiff1d(known, apart) if len(known) >= 50 else known
-    pool = np.flatnonzero(np.isnan(label))
+    taught, apart = split_apart(label)
     models = [Linear(v[taught], label[taught]) for v in views]
-    for _ in range(ROUNDS if len(pool) else 0):
-        renewed = []
-        for own, other in ((0, 1), (1, 0)):
-            p = chance(models[other].logit(views[other]))
-            sure = np.zeros(len(pool), dtype=bool)
-            for verdict, by in ((1, p >= CONFIDENT), (0, p <= 1 - CONFIDENT)):
-                if by[apart].any() and (label[apart][by[apart]] == verdict).mean() >= CONFIDENT:
-                    sure |= by[pool]
-            rows = np.concatenate([taught, pool[sure]])
-            target = np.concatenate([label[taught], (p[pool[sure]] > 0.5).astype(float)])
-            weight = np.concatenate([np.ones(len(taught)), np.full(int(sure.sum()), 0.5)])
-            renewed.append(Linear(views[own][rows], target, weight))
-        models = renewed
+    for _ in range(ROUNDS):
+        trusted = []
+        for model, view in zip(models, views):
+            p = chance(model.logit(view[apart]))
+            by = (p <= 1 - CONFIDENT, p >= CONFIDENT)
+            trusted.append(tuple(bool(b.any() and (label[apart][b] == verdict).mean() >= CONFIDENT) for verdict, b in enumerate(by)))
+        if not any(map(any, trusted)):
+            break
+        for model, view, (count, slope, curve) in zip(models, views, lessons(unlabelled, models, trusted)):
+            weight = 0.5 * min(1.0, len(taught) / max(count, 1.0))
+            model.learn(view[taught], label[taught], weight * slope, weight * curve)
     both = np.stack([m.logit(v) for m, v in zip(models, views)], axis=1)
     return models, Linear(both[apart], label[apart])
 
@@ -138,38 +187,37 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``quality_score`` (0 to 1, higher for likelier good) to every row of ``docs``.
 
     ``docs`` has doc_id, text, lang, source and n_chars, of which any may be NULL, and may
-    have more columns, which stay. ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad;
-    other values are left out). Without labels of both kinds every score is 1. The
-    classifiers are fitted on bounded samples and then read every document whole.
+    have more columns, which stay; one named ``quality_score`` is replaced. ``labels`` has
+    ``doc_id`` and ``quality`` (1 good, 0 bad; other values are left out). Without labels of
+    both kinds every score is 1. Texts are read whole, once to learn and once to be scored.
     """
-    def some(rows: DataFrame, most: int) -> DataFrame:
-        return F.broadcast(rows.orderBy(F.xxhash64("doc_id"), *rows.columns).limit(most))
-
-    known = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("double").alias("_label"))
-    others = docs.select("doc_id").where("doc_id is not null").join(known, "doc_id", "left_anti")
-    features = ["text", "lang", "source", "n_chars"]
-    plain = docs.select("doc_id", *features)
-    sample = (
-        plain.join(some(known, TRAINING_ROWS), "doc_id")
-        .union(plain.join(some(others.distinct(), UNLABELLED_ROWS), "doc_id").withColumn("_label", F.lit(None).cast("double")))
-        .select(*features, "_label")
-        .toArrow()
-        .combine_chunks()
-    )
-    label = sample.column("_label").to_numpy().astype(float)
-    if len(np.unique(label[~np.isnan(label)])) < 2:
-        return docs.withColumn("quality_score", F.lit(1.0))
+    docs = docs.drop("quality_score")
+    names = docs.columns
 
-    def views(columns: list[pa.Array]) -> list[np.ndarray]:
-        return [content_view(columns[0]), metadata_view(*columns[1:])]
+    def shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shape = pa.array(list(text_shape(batch.column("text"))), pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], shape], names=["doc_id", *METADATA, "shape"])
 
-    models, combined = co_train(views([pa.chunked_array(sample.column(c)).combine_chunks() for c in features]), label)
-    names = docs.columns
+    plain = docs.select("text", "doc_id", *METADATA)
+    known = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("double").alias("label"))
+    kinds = known.agg(F.count_distinct("label")).first()[0]
+    if kinds < 2:
+        return docs.withColumn("quality_score", F.lit(1.0))
+    seen = stored(plain.mapInArrow(shapes, plain.drop("text").withColumn("shape", F.array(F.lit(0.0))).schema), "text-shapes")
+    some = known.orderBy(F.xxhash64("doc_id"), "label").limit(TRAINING_ROWS)
+    sample = seen.join(F.broadcast(some), "doc_id").orderBy("doc_id", "label", "shape", *METADATA).toArrow().combine_chunks()
+    label = sample.column("label").to_numpy()
+    if len(np.unique(label)) < 2:
+        return docs.withColumn("quality_score", F.lit(1.0))
+    columns = [pa.chunked_array(sample.column(c)).combine_chunks() for c in METADATA]
+    views = views_of(np.array(sample.column("shape").to_pylist()), *columns)
+    models, combined = co_train(views, label, seen.join(known, "doc_id", "left_anti"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen = views([batch.column(names.index(c)) for c in features])
-            values = chance(combined.logit(np.stack([m.logit(v) for m, v in zip(models, seen)], axis=1)))
+            both = views_of(text_shape(batch.column(names.index("text"))), *(batch.column(names.index(c)) for c in METADATA))
+            values = chance(combined.logit(np.stack([m.logit(v) for m, v in zip(models, both)], axis=1)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values)], names=[*names, "quality_score"])
 
     return docs.mapInArrow(score, docs.withColumn("quality_score", F.lit(0.0)).schema)

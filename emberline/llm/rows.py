@@ -21,6 +21,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def set_aside(docs: DataFrame, *own: str) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with every column but ``own`` under a name that no operator uses, and the
+    columns that bring back the names and their order."""
+    names = {c: f"_input_{i}" for i, c in enumerate(docs.columns) if c not in own}
+    return docs.withColumnsRenamed(names), [F.col(names.get(c, c)).alias(c) for c in docs.columns]
+
+
 def bucket_count(rows: int) -> int:
     return max(MIN_BUCKETS, rows // ROWS_PER_BUCKET)
 

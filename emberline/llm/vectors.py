@@ -281,8 +281,11 @@ def top_matches(queries: DataFrame, candidates: DataFrame, top: int = TOP) -> Da
     long, with exact products: below 2^53 in all). They are dealt into blocks, and each
     block of queries meets each block of candidates once; of a meeting only the best
     are kept. A candidate with the query's own id is left out; equal scores go to the
-    smaller id. Returns query_id, rank from 1, vec_id and score.
+    smaller id, and repeated rows are candidates of their own. Rows without an id take
+    no part; an empty table on either side gives no rows. Returns query_id, rank from 1,
+    vec_id and score.
     """
+    queries, candidates = (t.where(F.col("vec_id").isNotNull()) for t in (queries, candidates))
     counts = [queries.count(), candidates.count()]
     rows, columns = (-(-n // block) or 1 for n, block in zip(counts, (QUERY_BLOCK, CANDIDATE_BLOCK)))
 

@@ -9,6 +9,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from emberline.llm import lines, licenses, mixing, packing, quality, repeats, similarity, toxicity, vectors
 from emberline.llm.components import components
@@ -307,3 +308,37 @@ def test_label_model_weighs_copied_votes_once():
     likely = toxicity.label_model(np.stack([*voters, voters[3], voters[3]], axis=1))
     assert ((likely > 0.5) == truth).mean() > 0.9
     assert hashlib.sha256(likely.tobytes()).digest() == hashlib.sha256(toxicity.label_model(np.stack([*voters, voters[3], voters[3]], axis=1)).tobytes()).digest()
+
+
+def test_columns_with_the_operators_own_names_keep_their_values(spark):
+    extra = ["row", "size", "doc", "text_key", "score", "quality_score", "repeated"]
+    docs = spark.createDataFrame([(i, prose(i, 50), "en", "s", 300) for i in range(40)], "doc_id long, text string, lang string, source string, n_chars long")
+    docs = stored(docs.select("*", *[F.concat(F.lit(name), "doc_id").alias(name) for name in extra]), "clashing")
+    labels = spark.createDataFrame([(i, i % 2, i % 2) for i in range(40)], "doc_id long, quality int, toxic int")
+    results = {
+        "mixing": (mixing.mixed_documents(docs), ()),
+        "lines": (lines.without_repeated_lines(docs), ()),
+        "similarity": (similarity.one_of_each(docs), ()),
+        "quality": (quality.quality_scores(docs, labels), ("quality_score",)),
+        "toxicity": (toxicity.toxicity(docs, docs.select("doc_id", "text").join(labels, "doc_id")), ("score",)),
+    }
+    for name, (result, replaced) in results.items():
+        assert sorted(result.columns) == sorted(docs.columns), name
+        rows = result.collect()
+        assert len({r["doc_id"] for r in rows}) == 40, name
+        assert all(r[c] == f"{c}{r['doc_id']}" for r in rows for c in extra if c not in replaced), name
+
+
+def test_classifiers_without_documents_or_with_few_labels(spark, none):
+    labels = spark.createDataFrame([(0, 1), (1, 0), (2, None)], "doc_id long, quality int")
+    assert quality.quality_scores(none, labels).count() == 0
+    made = spark.createDataFrame([(i, "!!! $$$ ###" if i % 2 else prose(i, 60), None, None, None, None) for i in range(6)], DOCS)
+    scores = {r["doc_id"]: r["quality_score"] for r in quality.quality_scores(made, labels).collect()}
+    assert min(scores[i] for i in (0, 2, 4)) > max(scores[i] for i in (1, 3, 5))
+
+
+def test_vectors_without_an_id_match_nothing(spark):
+    rows = spark.createDataFrame([(None, [1.0, 2.0]), (1, [1.0, 1.0]), (2, [3.0, 0.0]), (2, [3.0, 0.0])], "vec_id long, vector array<double>")
+    found = vectors.top_matches(rows, rows).collect()
+    assert {(r["query_id"], r["vec_id"], r["score"]) for r in found} == {(1, 2, 3), (2, 1, 3)}
+    assert vectors.top_matches(rows.limit(0), rows).count() == vectors.top_matches(rows, rows.limit(0)).count() == 0

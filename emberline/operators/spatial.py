@@ -501,6 +501,16 @@ def point_in_polygon(detections: DataFrame, index: CountyIndex) -> DataFrame:
     )
 
 
+def containing_counties(positions: DataFrame, index: CountyIndex, lon: str = "longitude", lat: str = "latitude") -> DataFrame:
+    """A row for every county that strictly contains a position, with its ``geoid``: several
+    where counties overlap."""
+    px, py = F.col(lon), F.col(lat)
+    keyed = positions.withColumn("_cx", _cell(px, index.cell)).withColumn("_cy", _cell(py, index.cell))
+    holding = F.filter("feats", lambda f: G.contains(f["edges"], px, py))
+    found = F.array_distinct(F.transform(holding, lambda f: f["geoid"]))
+    return keyed.join(index.cells_for_join(), ["_cx", "_cy"]).select(*positions.columns, F.explode(found).alias("geoid"))
+
+
 def nearest_county(detections: DataFrame, index: CountyIndex, work_dir: str) -> DataFrame:
     """Distinct positions inside no county, with the nearest county at any distance:
     ``longitude, latitude, geoid, distance``."""

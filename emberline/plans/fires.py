@@ -18,6 +18,7 @@ from emberline.operators import ingest as I
 from emberline.operators import releases as RD
 from emberline.operators import reports as RP
 from emberline.operators import spatial as S
+from emberline.operators import surroundings as SU
 from emberline.plans.common import JobRun, enriched_detections, fires, qualified
 from emberline.session import materialize, path_exists
 from emberline.sources import files as FS
@@ -194,6 +195,18 @@ def fire_incidents(spark: SparkSession, tables: str) -> DataFrame:
     return FI.fire_incidents(qualified(run), f"{run.work}/incidents")
 
 
+def static_heat_detections(spark: SparkSession, tables: str) -> DataFrame:
+    """Detections of flares, furnaces and the like, which fire summaries count as fires."""
+    run = JobRun.start(spark, tables, "static-heat")
+    return SU.static_heat_detections(qualified(run), run.work)
+
+
+def fires_near_county(spark: SparkSession, tables: str) -> DataFrame:
+    """Fires that burn just outside a county, which its own score does not see."""
+    run = JobRun.start(spark, tables, "fires-near-county")
+    return SU.fires_near_county(qualified(run), T.read_boundaries(spark, tables), run.index(), run.work)
+
+
 def county_fire_season_summary(spark: SparkSession, tables: str) -> DataFrame:
     return RP.county_fire_season_summary(qualified(JobRun.start(spark, tables, "fire-season")))
 

@@ -38,12 +38,13 @@ def is_trusted(confidence: str = "confidence", trusted=config.TRUSTED_CONFIDENCE
     return F.col(confidence).isin(list(trusted))
 
 
-def qualified_detections(enriched: DataFrame, trusted=config.TRUSTED_CONFIDENCE) -> DataFrame:
+def qualified_detections(enriched: DataFrame, trusted=config.TRUSTED_CONFIDENCE, by: tuple[str, ...] = ()) -> DataFrame:
     """Detections that count as fires, one row per distinct detection per county and day.
 
     Input: enriched rows (NaN and infinities already NULL). Time of day,
     satellite, feed and run day are not part of a detection's identity, so the
-    same detection landed twice or by two feeds counts once.
+    same detection landed twice or by two feeds counts once. ``by`` names columns
+    to keep, such as ``run_date``; a detection then counts once for each of their values.
     """
     return (
         enriched.where(
@@ -60,6 +61,7 @@ def qualified_detections(enriched: DataFrame, trusted=config.TRUSTED_CONFIDENCE)
             "frp",
             "latitude",
             "longitude",
+            *by,
         )
         .distinct()
     )

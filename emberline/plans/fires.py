@@ -4,9 +4,11 @@ holding the input tables, runs over the whole tables and returns its result."""
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from emberline import config, schemas
 from emberline.functions.columns import resolve_run_date
@@ -23,6 +25,8 @@ from emberline.plans.common import JobRun, enriched_detections, fires, qualified
 from emberline.session import materialize, path_exists
 from emberline.sources import files as FS
 from emberline.sources import tables as T
+from emberline.streaming.detection_stream import read_stream_enriched, start_detection_enrichment
+from emberline.streaming.fire_alerts import read_fire_alerts, start_fire_alerts
 
 
 # Boundaries and assignment ---------------------------------------------------
@@ -292,20 +296,33 @@ def enriched_for_tables(spark: SparkSession, tables: str) -> DataFrame:
     return enriched_detections(JobRun.start(spark, tables, "enriched"))
 
 
-def detection_enrichment_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """Land the first half of the run days, enrich them as a stream, land the rest
-    and restart the stream from its checkpoint; returns the enriched rows."""
-    from emberline.streaming.detection_stream import read_stream_enriched, start_detection_enrichment
-
-    run = JobRun.start(spark, tables, "detection-stream")
-    detections = T.read_detections(spark, tables)
+def land_and_stream(run: JobRun, start_stream: Callable[[str], StreamingQuery]) -> None:
+    """Land the earlier half of the run days, stream them, land the rest and start the stream
+    again. ``start_stream(landing)`` starts the query from the same checkpoint each time."""
+    detections = T.read_detections(run.spark, run.tables)
     days = sorted(r["run_date"] for r in detections.select("run_date").distinct().collect())
-    landing, enriched = f"{run.work}/landing", f"{run.work}/enriched"
-    index = run.index()
     split = days[len(days) // 2] if days else None
     for part in ((F.col("run_date") < F.lit(split)), (F.col("run_date") >= F.lit(split))) if split else ():
-        land_detections(detections.where(part), landing, "all")
-        start_detection_enrichment(
-            spark, landing, index, enriched, f"{run.work}/checkpoint", run.work
-        ).awaitTermination()
+        land_detections(detections.where(part), f"{run.work}/landing", "all")
+        start_stream(f"{run.work}/landing").awaitTermination()
+
+
+def detection_enrichment_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Enriched rows as the stream leaves them, restarted half-way from its checkpoint."""
+    run = JobRun.start(spark, tables, "detection-stream")
+    index, enriched = run.index(), f"{run.work}/enriched"
+    land_and_stream(
+        run,
+        lambda landing: start_detection_enrichment(spark, landing, index, enriched, f"{run.work}/checkpoint", run.work),
+    )
     return read_stream_enriched(spark, enriched)
+
+
+def new_fire_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """Counties where fire showed up after a quiet week, raised as detections land."""
+    run = JobRun.start(spark, tables, "fire-alerts")
+    index, store = run.index(), f"{run.work}/alerts"
+    land_and_stream(
+        run, lambda landing: start_fire_alerts(spark, landing, index, store, f"{run.work}/checkpoint", run.work)
+    )
+    return read_fire_alerts(spark, store)

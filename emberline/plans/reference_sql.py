@@ -263,6 +263,24 @@ GROUP BY c.run_date
 
 DETECTION_ENRICHMENT_SQL = _with(_FEATURES, _LANDED, _ASSIGN, _ENRICHED) + "SELECT * FROM enriched\n"
 
+NEW_FIRE_ALERTS_SQL = _with(_FEATURES, _LANDED, _ASSIGN, _ENRICHED) + """, seen AS (
+  SELECT DISTINCT county_geoid AS geoid, run_date, acq_date, bright_ti4, confidence, frp, latitude, longitude
+  FROM enriched
+  WHERE confidence IN ('H', 'h', 'M', 'n') AND county_geoid IS NOT NULL
+    AND bright_ti4 IS NOT NULL AND frp IS NOT NULL AND acq_date IS NOT NULL
+),
+days AS (
+  SELECT geoid, run_date, count(*) AS detections, max(frp) AS max_frp, max(acq_date) AS last_date
+  FROM seen GROUP BY geoid, run_date
+)
+SELECT d.geoid, d.run_date, d.detections, d.max_frp, d.last_date,
+       (SELECT max(e.run_date) FROM days e WHERE e.geoid = d.geoid AND e.run_date < d.run_date) AS quiet_since
+FROM days d
+WHERE NOT EXISTS (
+  SELECT 1 FROM days e WHERE e.geoid = d.geoid AND e.run_date < d.run_date AND e.run_date >= d.run_date - 7
+)
+"""
+
 QUALIFIED_DETECTIONS_SQL = _with(_FEATURES, _LANDED, _ASSIGN, _ENRICHED, _QUALIFIED) + "SELECT * FROM qualified\n"
 
 COUNTY_DAY_FIRES_SQL = _with(*_FIRE_CHAIN) + "SELECT * FROM fires\n"

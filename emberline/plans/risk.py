@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from emberline import schemas
 from emberline.operators import counties as C
+from emberline.operators import maps as M
 from emberline.operators import prediction as P
 from emberline.operators import reports as RP
 from emberline.operators import risk as R
@@ -19,6 +20,7 @@ from emberline.operators import weather as W
 from emberline.operators.replay import as_of_replay, first_seen_detections
 from emberline.plans.common import JobRun, combined, enriched_detections, fires, loadable_weather, publish
 from emberline.session import materialize
+from emberline.sources import files as FS
 from emberline.sources import tables as T
 
 log = logging.getLogger(__name__)
@@ -56,7 +58,7 @@ def latest_weather_date(weather_rows: DataFrame) -> dt.date | None:
 def report_for_day(report: DataFrame, day: dt.date | str) -> DataFrame:
     """The report rows of one day. Scores come from the full-history bounds, so
     filtering happens after scoring."""
-    return report.where(F.col("date") == F.lit(str(day)).cast("date"))
+    return report.where(F.col("date") == F.lit(day).cast("date"))
 
 
 def risk_for_day(spark: SparkSession, tables: str, day: dt.date | str | None = None) -> DataFrame:
@@ -69,6 +71,18 @@ def risk_for_day(spark: SparkSession, tables: str, day: dt.date | str | None = N
     return report_for_day(report, target)
 
 
+def county_risk_map(spark: SparkSession, tables: str, day: dt.date | str | None = None) -> DataFrame:
+    """Publish one day's scores (default: the latest day with weather) as a county map: GeoJSON
+    under ``map`` of the run's work folder. Returns its rows."""
+    run = JobRun.start(spark, tables, "risk-map")
+    rows = loadable_weather(run)
+    day = day or latest_weather_date(rows)
+    shapes = M.simplified_boundaries(T.read_boundaries(spark, tables), run.work)
+    published = materialize(M.county_risk_map(shapes, report_for_day(refresh(run, rows), day), day), f"{run.work}/map-rows")
+    FS.write_geojson_features(published, f"{run.work}/map")
+    return published
+
+
 def daily_top_risk_counties(spark: SparkSession, tables: str) -> DataFrame:
     return RP.daily_top_risk_counties(refresh(JobRun.start(spark, tables, "top-risk")))
 
@@ -102,7 +116,6 @@ def run_daily_pipeline(spark: SparkSession, tables: str, root: str, run: JobRun)
     from emberline.operators import ingest as I
     from emberline.plans import fires as FJ
     from emberline.plans import weather as WJ
-    from emberline.sources import files as FS
 
     detections = T.read_detections(spark, tables)
     FJ.land_detections(detections, f"{root}/landing/detections", "all")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -244,11 +244,15 @@ _POINTS = T.ArrayType(T.ArrayType(T.DoubleType()))
 
 def read_geojson_boundaries(spark: SparkSession, path: str) -> DataFrame:
     """County boundaries from GeoJSON FeatureCollection files, in the boundary table's
-    form: ``feature_no`` (position in its file), ``properties``, ``geometry`` as parts,
+    form: ``feature_no`` (counted on from file to file, by path), ``properties``, ``geometry`` as parts,
     rings and vertices. A Polygon becomes a one-part multipolygon; other geometry
     types read as an empty geometry. Each file is one bounded dimension document."""
-    docs = spark.read.schema(_GEOJSON_SCHEMA).option("multiLine", "true").json(path)
-    feats = docs.select(F.posexplode("features").alias("feature_no", "f"))
+    docs = spark.read.schema(_GEOJSON_SCHEMA).option("multiLine", "true").json(path).withColumn("file", F.col("_metadata.file_path"))
+    sizes = docs.groupBy("file").agg(F.sum(F.greatest(F.size("features"), F.lit(0))).alias("n"))
+    before = F.coalesce(F.sum("n").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    feats = docs.join(sizes.select("file", before.alias("before")), "file").select(
+        "before", F.posexplode("features").alias("place", "f")
+    )
     kind = F.col("f.geometry.type")
     raw = F.col("f.geometry.coordinates")
 
@@ -263,7 +267,21 @@ def read_geojson_boundaries(spark: SparkSession, path: str) -> DataFrame:
         .when(kind.isNotNull(), F.array().cast("array<array<array<struct<x:double,y:double>>>>"))
     )
     return feats.select(
-        F.col("feature_no").cast("bigint").alias("feature_no"),
+        (F.col("before") + F.col("place")).cast("bigint").alias("feature_no"),
         F.col("f.properties").alias("properties"),
         geometry.cast("array<array<array<struct<x:double,y:double>>>>").alias("geometry"),
     )
+
+
+def write_geojson_features(features: DataFrame, path: str) -> None:
+    """Write each row as one GeoJSON feature per line: ``geometry`` (parts, rings, vertices) as a
+    MultiPolygon, every other column as a property, NULLs included."""
+    coordinates = F.transform(
+        "geometry", lambda part: F.transform(part, lambda ring: F.transform(ring, lambda v: F.array(v["x"], v["y"])))
+    )
+    feature = F.struct(
+        F.lit("Feature").alias("type"),
+        F.struct(*[c for c in features.columns if c != "geometry"]).alias("properties"),
+        F.struct(F.lit("MultiPolygon").alias("type"), coordinates.alias("coordinates")).alias("geometry"),
+    )
+    features.select(F.to_json(feature, {"ignoreNullFields": "false"}).alias("value")).write.mode("overwrite").text(path)

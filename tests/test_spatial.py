@@ -151,3 +151,14 @@ def test_random_shapes_match_brute_force(spark, scratch, layout, cell):
     got = {r["id"]: r["_geoid"] for r in S.locate_all(df, index, f"{scratch}/far-{abs(hash((str(layout), cell)))}").collect()}
     expected = brute_force(polys, points)
     assert [got[i] for i in range(len(points))] == expected
+
+
+def test_settled_cells_answer_for_all_their_points(spark, scratch):
+    index = S.build_county_index(hand_boundaries(spark), f"{scratch}/index", cell_size=0.3)
+    cells = index.cells.where("settled").select("_cx", "_cy", F.explode(F.array(F.lit(0.001), F.lit(0.5), F.lit(0.999))).alias("i"))
+    points = cells.select(((F.col("_cx") + F.col("i")) * 0.3).alias("x"), ((F.col("_cy") + 1 - F.col("i")) * 0.3).alias("y"))
+    assert points.count() > 900
+    assert S.locate(points, index, "x", "y").where("_needs_far").count() == 0
+    # the middle of a county has no borders to compare with
+    middle = index.cells.where("_cx = 10 AND _cy = 10").first()
+    assert (middle["whole"], middle["feats"], middle["near"]) == (["01001"], [], None)

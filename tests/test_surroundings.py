@@ -34,6 +34,13 @@ def test_static_heat_matches_brute_force(spark, scratch):
     assert SU.static_heat_detections(spark.createDataFrame([], QUALIFIED), scratch).count() == 0
 
 
+def test_search_for_static_heat_moves_each_detection_about_once(spark):
+    draw = random.Random(5)
+    rows = [("01001", START, 330.0, "n", 1.0, draw.uniform(-2, 2), draw.uniform(-2, 2)) for _ in range(2000)]
+    dealt = SU.dealt_into_tiles(spark.createDataFrame(rows, QUALIFIED), 0.007)
+    assert len(rows) < dealt.count() < 1.5 * len(rows)
+
+
 def test_fires_near_county_by_hand(spark, scratch):
     def square(no, geoid, x0, y0, x1, y1):
         ring = [(x0, y0), (x1, y0), (x1, y1), (x0, y1), (x0, y0)]

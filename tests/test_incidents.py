@@ -9,7 +9,7 @@ import random
 import pytest
 
 from emberline.operators.components import components
-from emberline.operators.incidents import fire_incidents
+from emberline.operators.incidents import fire_incidents, linked_bursts
 from tests.conftest import assert_same_rows
 
 COLUMNS = "geoid string, date date, bright_ti4 double, confidence string, frp double, latitude double, longitude double"
@@ -78,6 +78,26 @@ def test_a_dense_fire_is_one_incident(spark, scratch):
     assert [r.detections for r in got] == [3000]
 
 
+def test_dense_fires_a_cell_apart_match_brute_force(spark, scratch):
+    draw = random.Random(3)
+    rows = []
+    for k in range(25):  # pairs of crowded places, some just in reach of each other and some just out of it
+        gap = draw.uniform(0.028, 0.034)
+        rows += [detection(k + draw.uniform(0, 0.014), 10 + draw.uniform(0, 0.014), 3 * i) for i in (0, 1) for _ in range(15)]
+        rows += [detection(k + gap + draw.uniform(0, 0.014), 10 + draw.uniform(0, 0.014), 3) for _ in range(30)]
+    found = check(spark, scratch, rows).count()
+    assert 25 < found < 50
+
+
+def test_outermost_places_link_dense_bursts(spark, scratch):
+    draw = random.Random(6)
+    points = [(b, b, 0, START, b + draw.random(), draw.random()) for b in (0, 1) for _ in range(500)]
+    points = spark.createDataFrame(points, "burst long, cx long, cy long, date date, longitude double, latitude double")
+    assert [tuple(r) for r in linked_bursts(points, 1.0, 3, scratch).collect()] == [(0, 1)]
+    # one meeting of the two bursts, settled without comparing their other places
+    assert [r["linked"] for r in spark.read.parquet(f"{scratch}/met").collect()] == [True]
+
+
 def test_no_detections_no_incidents(spark, scratch):
     assert fire_incidents(spark.createDataFrame([], COLUMNS), scratch).count() == 0
 

@@ -24,6 +24,9 @@ STATIC_DAYS = 10
 STATIC_SPAN = 60
 BORDER_REACH = 0.2
 
+#: Small cells on each side of a cell of the borders in reach.
+SMALL_CELLS = 4
+
 #: Cells on each side of a tile, the share of the country that one search handles.
 TILE_CELLS = 32
 #: Distances that a search holds in memory at a time.
@@ -143,11 +146,15 @@ def county_distances(positions: DataFrame, boundaries: DataFrame, index: S.Count
     """Every county within ``reach`` of each distinct position (``longitude, latitude``):
     ``near_geoid`` and ``distance``, 0 inside the county.
 
-    The edges of each county are stored per cell that they are in reach of, so a position
-    is compared with the borders around it only.
+    The edges of each county are stored per cell that they are in reach of. Each cell is cut into
+    small ones, and of those that hold positions each gets the edges that may be nearest to one of its
+    points: at most its diagonal farther from its middle than the county's nearest. So the work per
+    position does not depend on how many edges a border has.
     """
     limit = reach + MARGIN
     side = F.lit(limit / 2)
+    small = limit / 2 / SMALL_CELLS
+    diagonal = small * math.sqrt(2) + MARGIN
 
     def cells(low: str, high: str):
         return F.sequence(
@@ -156,18 +163,31 @@ def county_distances(positions: DataFrame, boundaries: DataFrame, index: S.Count
 
     borders = materialize(
         boundary_edges(boundaries)
-        .withColumn("_cx", F.explode(cells("x1", "x2")))
-        .withColumn("_cy", F.explode(cells("y1", "y2")))
-        .groupBy("_cx", "_cy", F.col("geoid").alias("near_geoid"))
-        .agg(F.collect_set(F.struct("x1", "y1", "x2", "y2")).alias("_edges")),
+        .select(F.col("geoid").alias("near_geoid"), F.struct("x1", "y1", "x2", "y2").alias("_e"), cells("x1", "x2").alias("_cx"), cells("y1", "y2").alias("_cy"))
+        .withColumn("_cx", F.explode("_cx"))
+        .withColumn("_cy", F.explode("_cy"))
+        .distinct(),
         f"{work}/borders",
     )
-    px, py = F.col("longitude"), F.col("latitude")
-    to_border = (
-        positions.withColumn("_cx", F.floor(px / side))
-        .withColumn("_cy", F.floor(py / side))
+    px, py, edge = F.col("longitude"), F.col("latitude"), F.col("_e")
+    placed = positions.withColumn("_sx", F.floor(px / small)).withColumn("_sy", F.floor(py / small))
+    middle = [(F.col(c) + 0.5) * small for c in ("_sx", "_sy")]
+    around = (
+        placed.select("_sx", "_sy")
+        .distinct()
+        .select("_sx", "_sy", *[F.floor(m / side).alias(c) for m, c in zip(middle, ("_cx", "_cy"))])
         .join(borders, ["_cx", "_cy"])
-        .select(*positions.columns, "near_geoid", F.array_min(F.transform("_edges", lambda e: G.segment_distance(e, px, py))).alias("distance"))
+        .select("_sx", "_sy", "near_geoid", G.segment_distance(edge, *middle).alias("_d"), "_e")
+        .where(F.col("_d") <= limit + diagonal)
+        .groupBy("_sx", "_sy", "near_geoid")
+        .agg(F.min("_d").alias("_least"), F.collect_list(F.struct("_d", "_e")).alias("_edges"))
+        .select("_sx", "_sy", "near_geoid", "_least", F.inline("_edges"))
+        .where(F.col("_d") <= F.col("_least") + diagonal)
+        .select("_sx", "_sy", "near_geoid", "_e")
+    )
+    to_border = (
+        placed.join(materialize(around, f"{work}/borders_around"), ["_sx", "_sy"])
+        .select(*positions.columns, "near_geoid", G.segment_distance(edge, px, py).alias("distance"))
         .where(F.col("distance") <= limit)
     )
     inside = S.containing_counties(positions, index).select(*positions.columns, F.col("geoid").alias("near_geoid"), F.lit(0.0).alias("distance"))

@@ -70,3 +70,27 @@ def test_fires_near_county_by_hand(spark, scratch):
         ("01003", 2): (1, 0.0, ["01001"], 0),
         ("01007", 3): (1, 0.0, ["01001"], 0),
     }
+
+
+def test_fires_meet_few_edges_of_a_winding_border(spark, scratch):
+    coast = [(1 + 0.05 * math.sin(k), k / 1000) for k in range(1001)]
+    ring = [(0.0, 0.0), *coast, (0.0, 1.0), (0.0, 0.0)]
+    boundaries = spark.createDataFrame([(1, {"GEOID": "01001"}, [[ring]])], BOUNDARIES)
+    index = S.build_county_index(boundaries, f"{scratch}/index")
+    draw = random.Random(6)
+    spots = [(draw.uniform(1.06, 1.3), draw.uniform(0.1, 0.9)) for _ in range(200)]
+    positions = spark.createDataFrame(spots, "longitude double, latitude double")
+    found = {(r["longitude"], r["latitude"]): r["distance"] for r in SU.county_distances(positions, boundaries, index, scratch).collect()}
+
+    def to_edge(x, y, a, b):
+        dx, dy = b[0] - a[0], b[1] - a[1]
+        t = max(0.0, min(1.0, ((x - a[0]) * dx + (y - a[1]) * dy) / (dx * dx + dy * dy)))
+        return math.hypot(x - a[0] - t * dx, y - a[1] - t * dy)
+
+    expected = {(x, y): min(to_edge(x, y, a, b) for a, b in zip(ring, ring[1:])) for x, y in spots}
+    expected = {p: d for p, d in expected.items() if d <= 0.2 + 1e-9}
+    assert found.keys() == expected.keys() and 50 < len(found) < 200
+    assert all(abs(found[p] - d) < 1e-12 for p, d in expected.items())
+    # over 400 edges are in reach of each
+    around = spark.read.parquet(f"{scratch}/borders_around")
+    assert max(r["count"] for r in around.groupBy("_sx", "_sy").count().collect()) < 150

@@ -162,3 +162,18 @@ def test_settled_cells_answer_for_all_their_points(spark, scratch):
     # the middle of a county has no borders to compare with
     middle = index.cells.where("_cx = 10 AND _cy = 10").first()
     assert (middle["whole"], middle["feats"], middle["near"]) == (["01001"], [], None)
+
+
+def test_far_search_runs_once_for_the_points_of_a_cell(spark, scratch):
+    polys = [("01001", [[(0, 0), (4, 0), (4, 4), (0, 4)]]), ("01003", [[(4, 0), (8, 0), (8, 4), (4, 4)]])]
+    rows = [(i, {"GEOID": gid}, [[[(float(x), float(y)) for x, y in r + r[:1]] for r in rings]]) for i, (gid, rings) in enumerate(polys)]
+    index = S.build_county_index(spark.createDataFrame(rows, BOUNDARY_SCHEMA), f"{scratch}/index", cell_size=0.5)
+    # beyond the border between the two, so that the nearest county changes within the cell
+    points = [(3.76 + i / 100, 10.01 + j / 100) for i in range(0, 48, 3) for j in range(0, 48, 3)] + [(1e300, -7.0), (-1e17, 2.0), (-2e17, 2.0)]
+    df = spark.createDataFrame(points, "px double, py double")
+    got = {(r["px"], r["py"]): r["geoid"] for r in S.far_nearest(df, index, f"{scratch}/far").collect()}
+    near = points[:-3]
+    assert [got[p] for p in near] == brute_force(polys, near)
+    assert {got[p] for p in near} == {"01001", "01003"} and len(got) == len(points)
+    # the points lie in two cells, the three very distant ones in two more
+    assert spark.read.parquet(f"{scratch}/far/far_level_1").count() == 4

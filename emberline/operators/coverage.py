@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline import config
+from emberline.session import materialize
 
 WINDOW_DAYS = 28
 
@@ -42,7 +43,7 @@ def landed_feed_status(landed: DataFrame, days: DataFrame, feeds: tuple[str, ...
     )
 
 
-def feed_coverage_by_county(enriched: DataFrame, window: int = WINDOW_DAYS) -> DataFrame:
+def feed_coverage_by_county(enriched: DataFrame, window: int = WINDOW_DAYS, work: str | None = None) -> DataFrame:
     """Per feed, county and day: ``detections``, those of the ``other_feeds``, the ``usual``
     number of the feed there (mean per day over the ``window`` days before) and their ``ratio``.
 
@@ -50,6 +51,7 @@ def feed_coverage_by_county(enriched: DataFrame, window: int = WINDOW_DAYS) -> D
     count as days before; the first has no usual number. Days without detections are reported
     as long as there is a usual number, so a feed that falls silent shows a ratio of 0 for a
     window. Instead of filling a grid of days, each day's count is handed to the days after it.
+    The counts are used three times; with a folder for them (``work``), detections are read once.
     """
     counts = (
         enriched.distinct()
@@ -57,6 +59,8 @@ def feed_coverage_by_county(enriched: DataFrame, window: int = WINDOW_DAYS) -> D
         .groupBy("source", F.col("county_geoid").alias("geoid"), "run_date")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    if work is not None:
+        counts = materialize(counts, f"{work}/counts")
     span = counts.agg(F.min("run_date").alias("_first"), F.max("run_date").alias("_last"))
     own, after = F.col("_after") == 0, F.col("_after") > 0
     per_day = (

@@ -125,7 +125,8 @@ def landed_feed_status(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def feed_coverage_by_county(spark: SparkSession, tables: str) -> DataFrame:
-    return CV.feed_coverage_by_county(enriched_detections(JobRun.start(spark, tables, "feed-coverage")))
+    run = JobRun.start(spark, tables, "feed-coverage")
+    return CV.feed_coverage_by_county(enriched_detections(run), work=run.work)
 
 
 def feed_daily_volume(spark: SparkSession, tables: str) -> DataFrame:

@@ -73,6 +73,16 @@ def test_coverage_of_a_feed_that_falls_silent(spark):
     assert got[a, "01001", 5] == (0, 1, 1.0, 0.0)
 
 
+def test_coverage_reads_detections_once(spark, scratch):
+    a, b, _ = FEEDS
+    rows = [(days_after(d), s, "01001", n) for d in range(3) for s in (a, b) for n in range(d + 1)]
+    spark.createDataFrame(rows, "run_date date, source string, county_geoid string, frp int").write.parquet(f"{scratch}/enriched")
+    table = spark.read.parquet(f"{scratch}/enriched")
+    report = coverage.feed_coverage_by_county(table, work=scratch)
+    assert sorted(report.collect()) == sorted(coverage.feed_coverage_by_county(table).collect())
+    assert all("/enriched/" not in f for f in report.inputFiles())
+
+
 def square(number: int, geoid: str, x0: float, x1: float):
     ring = [{"x": float(x), "y": y} for x, y in ((x0, 0.0), (x1, 0.0), (x1, 1.0), (x0, 1.0), (x0, 0.0))]
     return (number, {"GEOID": geoid}, [[ring]])

@@ -220,44 +220,30 @@ def state_week_fire_activity(spark: SparkSession, tables: str) -> DataFrame:
     return RP.state_week_fire_activity(qualified(run), T.read_gazetteer(spark, tables))
 
 
-def _county_day_join(left: DataFrame, county_days: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join on (geoid, date) where a NULL geoid matches a NULL geoid."""
-    l, r = left.alias("l"), county_days.alias("r")
-    cond = F.col("l.geoid").eqNullSafe(F.col("r.geoid")) & (F.col("l.date") == F.col("r.date"))
-    return l.join(r, cond, how).select([F.col(f"l.{c}") for c in left.columns])
-
-
 def merge_fire_summary(enriched_batch: DataFrame, store: str, work: str) -> None:
     """Merge newly landed enriched rows into the stored county-day fire summary.
 
     The store keeps the distinct qualified detections (``keys``, partitioned by
-    date) and the summary (``summary``, partitioned by date). New detections
-    not already stored are added; only the dates the batch touches are
-    rewritten, and their county-days are recounted from the stored detections,
-    so merging the same rows again changes nothing.
+    date) and the summary (``summary``, partitioned by date). Detections not
+    stored yet are added to those that are, and the summary of the dates that
+    the batch touches is counted anew from the stored detections, so merging the
+    same rows again changes nothing, also after a merge that broke off.
     """
     spark = enriched_batch.sparkSession
     keys_path, summary_path = f"{store}/keys", f"{store}/summary"
-    batch = D.qualified_detections(enriched_batch)
-    batch = materialize(batch, f"{work}/batch")
-    touched_dates = batch.select("date").distinct()
+    batch = materialize(D.qualified_detections(enriched_batch), f"{work}/batch")
+    keys = added = batch
     if path_exists(spark, keys_path):
-        old_keys = spark.read.parquet(keys_path).join(touched_dates, "date", "left_semi")
-        keys = materialize(old_keys.unionByName(batch).distinct(), f"{work}/keys")
-    else:
-        keys = batch
-    keys.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(keys_path)
-    touched = batch.select("geoid", "date").distinct()
-    recounted = D.county_day_fires(_county_day_join(keys, touched, "left_semi"))
-    if path_exists(spark, summary_path):
-        old_summary = spark.read.parquet(summary_path).join(touched_dates, "date", "left_semi")
-        kept = _county_day_join(old_summary, touched, "left_anti")
-        day_rows = kept.unionByName(recounted.select(kept.columns))
-    else:
-        day_rows = recounted
-    day_rows = materialize(day_rows, f"{work}/summary_days")
+        touched_dates = batch.select("date").distinct()
+        stored = spark.read.parquet(keys_path).join(touched_dates, "date", "left_semi")
+        both = stored.withColumn("stored", F.lit(True)).unionByName(batch.withColumn("stored", F.lit(False)))
+        keys = materialize(both.groupBy(*batch.columns).agg(F.max("stored").alias("stored")), f"{work}/keys")
+        added = keys.where(~F.col("stored")).drop("stored")
+    added.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(keys_path)
     (
-        day_rows.write.mode("overwrite")
+        D.county_day_fires(keys)
+        .hint("rebalance", "date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")
         .parquet(summary_path)

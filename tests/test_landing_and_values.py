@@ -82,6 +82,23 @@ def test_a_damaged_store_raises_and_is_left_alone(spark, scratch):
     assert spark.read.text(keys).collect() == before
 
 
+def test_merging_adds_new_detections_and_leaves_stored_ones_alone(spark, scratch):
+    schema = "county_geoid string, acq_date date, confidence string, bright_ti4 double, frp double, latitude double, longitude double"
+    first = [("01001", DAY, "h", 300.0, 1.0, 40.0, -100.0), (None, DAY, "h", 300.0, 1.0, None, -100.0)]
+    later = first + [("01001", DAY, "h", 320.0, 3.0, 41.0, -100.0), ("01003", DAY, "n", 310.0, 2.0, 42.0, -100.0)]
+    stored = []
+    for i, rows in enumerate((first, later, later)):
+        fires.merge_fire_summary(spark.createDataFrame(rows, schema), f"{scratch}/store", f"{scratch}/work{i}")
+        stored.append(set(spark.read.parquet(f"{scratch}/store/keys").inputFiles()))
+    assert stored[0] < stored[1] == stored[2]
+    assert spark.read.parquet(f"{scratch}/store/keys").count() == 4
+    summary = spark.read.parquet(f"{scratch}/store/summary").collect()
+    assert {(r["geoid"], r["num_fires"], r["avg_bright"], r["avg_frp"]) for r in summary} == {
+        ("01001", 2, 310.0, 2.0), (None, 1, 300.0, 1.0), ("01003", 1, 310.0, 2.0)
+    }
+    assert len(summary) == 3
+
+
 @pytest.mark.parametrize("missing", [None, ""])
 def test_run_day_left_out_is_yesterday_in_utc(missing):
     before = dt.datetime.now(dt.timezone.utc).date()

@@ -20,7 +20,7 @@ LETTER_GROUPS = 32
 BROADCAST_ROWS = 2_000_000
 
 
-def segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
+def segment(length: Column, number: Column, edits: int) -> tuple[Column, Column]:
     """Begin (from 1) and length of a segment (from 0) of a line cut into edits + 1."""
     parts = edits + 1
     short = F.floor(length / parts)
@@ -29,31 +29,49 @@ def segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
     return (before + 1).cast("int"), own.cast("int")
 
 
-def segments(line: str, edits: int) -> Column:
-    """Hashes under which a line is indexed: its length, and each segment with its number."""
-    length = F.length(line)
-    keys = []
-    for number in range(edits + 1):
-        begin, size = segment(length, number, edits)
-        keys.append(F.xxhash64(length, F.lit(number), F.substring(F.col(line), begin, size)))
-    return F.array(*keys)
+def hashed(lines: DataFrame, places: list[tuple[int, int, int]], edits: int) -> DataFrame:
+    """``line_no``, ``chars`` and the hash of a ``segment``: a row for each place of every line.
+
+    A place says how many characters ``shorter`` the line is that gets cut, the ``number`` of the
+    segment and its ``shift``. Places become rows before they are hashed: one expression for all
+    of them is too long for Java to compile, and takes over twice the time. Where every
+    character is one byte, segments are cut by bytes, which need no counting.
+    """
+    names = ("shorter", "number", "shift")
+    at = F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in zip(names, place)]) for place in places])
+    chars = F.length("line")
+    rows = lines.select(
+        "line_no",
+        "line",
+        F.col("line").cast("binary").alias("bytes"),
+        (F.octet_length("line") == chars).alias("plain"),
+        chars.alias("chars"),
+        F.explode(at).alias("at"),
+    )
+    length = F.col("chars") - F.col("at.shorter")
+    begin, size = segment(length, F.col("at.number"), edits)
+    begin = begin + F.col("at.shift")
+    part = F.when(F.col("plain"), F.substring("bytes", begin, size)).otherwise(F.substring("line", begin, size).cast("binary"))
+    return rows.select("line_no", "chars", F.xxhash64(length, "at.number", part).alias("segment"))
 
 
-def probes(line: str, edits: int) -> Column:
+def segments(lines: DataFrame, edits: int) -> DataFrame:
+    """Hashes under which lines are indexed: their length, and each segment with its number."""
+    return hashed(lines, [(0, number, 0) for number in range(edits + 1)], edits)
+
+
+def probes(lines: DataFrame, edits: int) -> DataFrame:
     """Hashes under which a line finds all lines, as long as it or shorter, within ``edits``.
 
     Of edits + 1 segments one is left whole. It stands at most as far from its place as
     the edits before it can move it, and as the edits after it can make up for.
     """
-    keys = []
+    places = []
     for shorter in range(edits + 1):
-        length = F.length(line) - shorter
         for number in range(edits + 1):
-            begin, size = segment(length, number, edits)
             low, high = max(-number, shorter - (edits - number)), min(number, shorter + (edits - number))
-            for shift in range(low, high + 1):
-                keys.append(F.xxhash64(length, F.lit(number), F.substring(F.col(line), begin + shift, size)))
-    return F.array(*keys)
+            places += [(shorter, number, shift) for shift in range(low, high + 1)]
+    return hashed(lines, places, edits)
 
 
 def letter_counts(line: str) -> Column:
@@ -74,9 +92,8 @@ def later_in_crowded(lines: DataFrame, crowded: DataFrame, edits: int) -> DataFr
     moves two at most, refute nearly all others before the edit distance is computed.
     Segments are dealt into cells.
     """
-    keys, found = segments("line", edits), F.array_distinct(probes("line", edits))
-    index = lines.select("line_no", F.explode(keys).alias("segment")).join(crowded, "segment")
-    search = lines.select("line_no", F.explode(found).alias("segment")).join(crowded, "segment")
+    index = segments(lines, edits).drop("chars").join(crowded, "segment")
+    search = probes(lines, edits).drop("chars").join(crowded, "segment")
     index = stored(index.withColumn("cell", F.pmod(F.xxhash64("line_no"), "cells")).drop("cells"), "crowded")
     search = stored(search.withColumn("cell", F.explode(F.sequence(F.lit(0), F.col("cells") - 1))).drop("cells"), "search")
     members = index.select("line_no").union(search.select("line_no")).distinct()
@@ -118,9 +135,8 @@ def later_lines(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_C
     Lines are found by common segments and then compared in a band around the diagonal.
     """
     long = lines.where(F.length("line") >= min_chars)
-    chars = F.length("line")
-    index = long.select("line_no", chars.alias("chars"), F.explode(segments("line", edits)).alias("segment"))
-    search = long.select(F.col("line_no").alias("other"), chars.alias("_chars"), F.explode(F.array_distinct(probes("line", edits))).alias("segment"))
+    index = segments(long, edits)
+    search = probes(long, edits).withColumnsRenamed({"line_no": "other", "chars": "_chars"})
     crowded = stored(
         index.groupBy("segment")
         .agg(F.count(F.lit(1)).alias("rows"))

@@ -208,6 +208,15 @@ def test_similar_lines_match_brute_force(spark):
     check_later_lines(spark, rows)
 
 
+def test_segments_hash_alike_whatever_the_other_characters(spark):
+    rows = [(0, "one two three four five six"), (1, "one two three four five sié")]
+    plain, other = (
+        {r.segment for r in lines.segments(spark.createDataFrame([row], "line_no long, line string"), lines.MAX_EDITS).collect()}
+        for row in rows
+    )
+    assert len(plain) == len(other) == 3 and len(plain & other) == 2
+
+
 @pytest.mark.parametrize("per_cell", [lines.LINES_PER_CELL, 7])
 def test_crowded_segments_match_brute_force(spark, monkeypatch, per_cell):
     """Made-up boilerplate: one long sentence with words and digits filled in."""

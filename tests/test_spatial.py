@@ -177,3 +177,23 @@ def test_far_search_runs_once_for_the_points_of_a_cell(spark, scratch):
     assert {got[p] for p in near} == {"01001", "01003"} and len(got) == len(points)
     # the points lie in two cells, the three very distant ones in two more
     assert spark.read.parquet(f"{scratch}/far/far_level_1").count() == 4
+
+
+def test_nearest_county_looks_up_only_positions_that_no_county_surrounds(spark, scratch, monkeypatch):
+    index = S.build_county_index(hand_boundaries(spark), scratch, 0.25)
+    looked_up, locate = [], S.locate
+
+    def watched(rows, *args):
+        looked_up.append(rows.count())
+        return locate(rows, *args)
+
+    monkeypatch.setattr(S, "locate", watched)
+    points = spark.createDataFrame([(3.1, 3.1), (6.1, 2.1), (9.5, 0.5), (9.5, 0.5), (None, 2.0)], "longitude double, latitude double")
+    assert [tuple(r) for r in S.nearest_county(points, index, f"{scratch}/far").collect()] == [(9.5, 0.5, "06037", 0.5)]
+    assert looked_up == [1]
+
+
+def test_nearest_county_without_counties_keeps_positions(spark, scratch):
+    index = S.build_county_index(hand_boundaries(spark).limit(0), scratch)
+    points = spark.createDataFrame([(3.0, 3.0)], "longitude double, latitude double")
+    assert [tuple(r) for r in S.nearest_county(points, index, f"{scratch}/far").collect()] == [(3.0, 3.0, None, None)]
